@@ -75,3 +75,16 @@ def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     if reliable and checkpoint_dir(df):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (grouping semantics), keeping one copy of each key.
+
+    With no keys the right side must be a single row (an aggregate); it is
+    joined on a constant so the plan stays an equi-join.
+    """
+    if not keys:
+        return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one", how).drop("_one")
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

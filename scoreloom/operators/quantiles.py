@@ -31,7 +31,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.operators.execution import bounded_broadcast, materialize
+from scoreloom.operators.execution import bounded_broadcast, join_on_keys, materialize
 
 #: Rows a single ranking window may hold before brackets are narrowed first.
 MAX_WINDOW_ROWS = 2_000_000
@@ -137,10 +137,7 @@ def _in_brackets(compressed: DataFrame, state: DataFrame, keys: list[str]) -> Da
     arrays = state.groupBy(*keys).agg(
         F.collect_list(F.struct("_t", "_lo", "_hi")).alias("_b")
     )
-    if keys:
-        joined = compressed.join(bounded_broadcast(arrays, 200_000), keys, "inner")
-    else:
-        joined = compressed.crossJoin(F.broadcast(arrays))
+    joined = join_on_keys(compressed, bounded_broadcast(arrays, 200_000), keys)
     hits = F.filter("_b", lambda b: (b["_lo"] <= F.col("_v")) & (F.col("_v") <= b["_hi"]))
     return joined.select(*keys, "_v", "_w", F.explode(hits).alias("_hit")).select(
         *keys, "_v", "_w", F.col("_hit._t").alias("_t"), F.col("_hit._lo").alias("_lo"), F.col("_hit._hi").alias("_hi")
@@ -181,7 +178,7 @@ def _bracketed(
         run = Window.partitionBy(*keys, "_t").orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hist = hist.withColumn("_bcum", F.sum("_bw").over(run))
         chosen = (
-            hist.join(wide.select(*keys, "_t", "_k", "_below", "n"), keys + ["_t"])
+            join_on_keys(hist, wide.select(*keys, "_t", "_k", "_below", "n"), keys + ["_t"])
             .where((F.col("_below") + F.col("_bcum") - F.col("_bw") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_bcum")))
             .select(
                 *keys, "n", "_t", "_k",
@@ -190,7 +187,7 @@ def _bracketed(
                 F.col("_bsize").alias("_size"),
             )
         )
-        kept = state.join(wide.select(*keys, "_t"), keys + ["_t"], "left_anti")
+        kept = join_on_keys(state, wide.select(*keys, "_t"), keys + ["_t"], "left_anti")
         new_state = materialize(kept.unionByName(chosen), reliable=True)
         new_state.count()
         state.unpersist()
@@ -201,7 +198,7 @@ def _bracketed(
     run = part.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = local.select(*keys, "_t", "_v", F.sum("_w").over(run).alias("_cum"), (F.sum("_w").over(run) - F.col("_w")).alias("_before"))
     picked = (
-        ranked.join(state.select(*keys, "_t", "_k", "_below", "n"), keys + ["_t"])
+        join_on_keys(ranked, state.select(*keys, "_t", "_k", "_below", "n"), keys + ["_t"])
         .where((F.col("_below") + F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_cum")))
         .select(*keys, "n", "_t", "_v")
     )

@@ -384,3 +384,20 @@ def lookup_key_check_job(spark: SparkSession, source: str, campaign: int = 20171
     """Lookup keys that would multiply or break scoring rows."""
     t = ScoringTables.load(spark, source)
     return lookup_key_check(t.products, t.models, t.segments, t.rates, campaign, family, as_of)
+
+
+def model_scores(
+    tables: ScoringTables, campaign: int, config: ScoringConfig, probability: Model, amount: Model
+) -> DataFrame:
+    """Response probability and premium from the caller's models for every audience row of a run.
+
+    Models may be fitted ``pyspark.ml`` models (for example gradient-boosted
+    trees), Column expressions or batch predictors; the extract is filtered
+    in the scan and never shuffled.
+    """
+    audience = campaign_audience(tables.extract, tables.products, campaign, config.product_codes)
+    scored = score_audience(audience, probability, amount)
+    return scored.select(
+        "individual_original_skey", "organization_skey", "campaign_group", "ac_product_skey",
+        "prob_score", F.col("amount").alias("predicted_premium"),
+    )
