@@ -93,7 +93,7 @@ def grouped_quantiles(
     )
     compressed = materialize(clean.groupBy(*keys, "_v").agg(F.sum("_w").alias("_w")))
     widest = compressed.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if widest is None:
+    if not widest:
         compressed.unpersist()
         return _empty_result(df, keys, names)
     if widest <= max_window_rows:
