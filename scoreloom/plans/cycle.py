@@ -17,7 +17,9 @@ from scoreloom.plans.validation import (
     SUMMARY_COLUMNS,
     ValidationTables,
     drift_report,
+    segment_summaries,
     segment_summary,
+    split_campaigns,
 )
 from scoreloom.sources.sinks import append_table, create_if_absent
 from scoreloom.sources.tables import load_table
@@ -45,10 +47,7 @@ def campaign_validation_cycle_job(spark: SparkSession, source: str, new: int = 2
     """Drift report of ``new`` against ``old`` after scoring ``new`` into the facts."""
     t = ValidationTables.load(spark, source)
     fact = facts_with_new_runs(spark, source, new)
-    return drift_report(
-        segment_summary(fact, t.segments, t.extract, new),
-        segment_summary(fact, t.segments, t.extract, old),
-    )
+    return drift_report(*split_campaigns(segment_summaries(fact, t.segments, t.extract, [new, old]), new, old))
 
 
 def run_campaign_scoring(spark: SparkSession, source_db: str, target_db: str, campaign: int) -> DataFrame:

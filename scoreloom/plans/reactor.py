@@ -13,6 +13,8 @@ its site (and year where the analysis needs it), never by row position.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +62,32 @@ def write_readings(readings: DataFrame, name: str) -> None:
     readings.write.format("parquet").mode("overwrite").saveAsTable(name)
 
 
+@dataclass(frozen=True)
+class ReadingsCheck:
+    """Typed readings with their two side reports."""
+
+    readings: DataFrame
+    repeated_keys: DataFrame
+    unknown_levels: DataFrame
+
+
+def check_readings(spark: SparkSession, source: str) -> ReadingsCheck:
+    """Load the readings with the declared schema and build both reports from the same rows."""
+    readings = load_readings(spark, source)
+    return ReadingsCheck(readings, repeated_keys(readings), unknown_levels(readings))
+
+
+def run_readings_load(spark: SparkSession, source: str, table: str) -> ReadingsCheck:
+    """Load and check the readings, then write the typed rows to catalog ``table``.
+
+    The returned rows do not depend on the reports; the reports are left as
+    DataFrames for the caller to show or store.
+    """
+    checked = check_readings(spark, source)
+    write_readings(checked.readings, table)
+    return checked
+
+
 # Design columns ----------------------------------------------------------------
 
 def sand_columns() -> dict[str, Column]:

@@ -83,12 +83,11 @@ def truncated(column: str, scale: int):
 
 
 def _medians(long: DataFrame, exact: bool) -> DataFrame:
-    """Median per (segment, metric) of ``value`` weighted by ``w``."""
+    """Median per (campaign, segment, metric) of ``value`` weighted by ``w``."""
+    keys = ["campaign_group", "gains_segment_code", "metric"]
     if exact:
-        return grouped_quantiles(long, ["gains_segment_code", "metric"], "value", [0.5], weight="w", names=["median"])
-    return approx_grouped_quantiles(
-        long.where(F.col("w") == 1), ["gains_segment_code", "metric"], "value", [0.5], names=["median"]
-    )
+        return grouped_quantiles(long, keys, "value", [0.5], weight="w", names=["median"])
+    return approx_grouped_quantiles(long.where(F.col("w") == 1), keys, "value", [0.5], names=["median"])
 
 
 def segment_summary(
@@ -106,32 +105,45 @@ def segment_summary(
     Segments without extract matches are dropped.  With ``exact=False`` the
     medians are approximate (rank error at most n / 10000 per group).
     """
-    segs = segments.where(F.col("campaign_group") == F.lit(campaign)).select(
-        "score_segment_skey", "gains_segment_code", "gains_segment_description"
+    return segment_summaries(fact, segments, extract, [campaign], exact)
+
+
+def segment_summaries(
+    fact: DataFrame,
+    segments: DataFrame,
+    extract: DataFrame,
+    campaigns: list[int],
+    exact: bool = True,
+) -> DataFrame:
+    """``segment_summary`` of several campaigns at once, one row per campaign and segment.
+
+    The fact and extract tables are scanned once for all campaigns and every
+    aggregation is keyed by ``(campaign_group, gains_segment_code)``.
+    """
+    keys = ["campaign_group", "gains_segment_code"]
+    segs = segments.where(F.col("campaign_group").isin(list(campaigns))).select(
+        "score_segment_skey", "campaign_group", "gains_segment_code", "gains_segment_description"
     )
-    facts = fact.join(bounded_broadcast(segs, SEGMENT_ROWS), "score_segment_skey", "inner")
+    facts = fact.drop("campaign_group").join(bounded_broadcast(segs, SEGMENT_ROWS), "score_segment_skey", "inner")
     facts = materialize(facts)
-    base = facts.groupBy("gains_segment_code").agg(
+    base = facts.groupBy(*keys).agg(
         F.min("gains_segment_description").alias("gains_segment_description"),
         *[F.count(m.column).alias(f"n_{m.suffix}") for m in FACT_METRICS],
         *[F.avg(m.column).alias(f"avg_{m.suffix}") for m in FACT_METRICS],
     )
     fact_long = facts.select(
-        "gains_segment_code",
+        *keys,
         F.inline(F.array(*[
             F.struct(F.lit(m.suffix).alias("metric"), truncated(m.column, m.scale).alias("value"), F.lit(1).cast("long").alias("w"))
             for m in FACT_METRICS
         ])),
     )
 
-    pairs = facts.groupBy("individual_original_skey", "organization_skey", "gains_segment_code").agg(
-        F.count(F.lit(1)).alias("w")
-    )
-    people = extract.where(F.col("campaign_group") == F.lit(campaign)).select(
-        "individual_original_skey", "organization_skey", "eligage", "numtotall24mo"
+    pairs = facts.groupBy("individual_original_skey", "organization_skey", *keys).agg(F.count(F.lit(1)).alias("w"))
+    people = extract.where(F.col("campaign_group").isin(list(campaigns))).select(
+        "individual_original_skey", "organization_skey", "campaign_group", "eligage", "numtotall24mo"
     )
-    matched = people.join(pairs, ["individual_original_skey", "organization_skey"], "inner")
-    matched = materialize(matched)
+    matched = materialize(people.join(pairs, ["individual_original_skey", "organization_skey", "campaign_group"], "inner"))
     w = F.col("w")
 
     def weighted(col: str, suffix: str):
@@ -139,9 +151,9 @@ def segment_summary(
         n = F.sum(F.when(x.isNotNull(), w).otherwise(0)).cast("long")
         return [n.alias(f"n_{suffix}"), F.try_divide(F.sum(x * w), n.cast("double")).alias(f"avg_{suffix}")]
 
-    extra = matched.groupBy("gains_segment_code").agg(*weighted("eligage", "age"), *weighted("numtotall24mo", "counter"))
+    extra = matched.groupBy(*keys).agg(*weighted("eligage", "age"), *weighted("numtotall24mo", "counter"))
     extract_long = matched.select(
-        "gains_segment_code",
+        *keys,
         F.inline(F.array(*[
             F.struct(F.lit(m.suffix).alias("metric"), truncated(m.column, m.scale).alias("value"), F.col("w").cast("long").alias("w"))
             for m in EXTRACT_METRICS
@@ -149,18 +161,18 @@ def segment_summary(
     )
     if not exact:
         extract_long = extract_long.select(
-            "gains_segment_code", "metric", "value", F.explode(F.array_repeat(F.lit(1).cast("long"), F.col("w").cast("int"))).alias("w")
+            *keys, "metric", "value", F.explode(F.array_repeat(F.lit(1).cast("long"), F.col("w").cast("int"))).alias("w")
         )
     medians = _medians(fact_long.unionByName(extract_long), exact)
     scales = {m.suffix: m.scale for m in FACT_METRICS + EXTRACT_METRICS}
-    wide = medians.groupBy("gains_segment_code").agg(
+    wide = medians.groupBy(*keys).agg(
         *[
             F.max(F.when(F.col("metric") == F.lit(s), F.col("median") / F.lit(float(sc)) if sc != 1 else F.col("median"))).alias(f"median_{s}")
             for s, sc in scales.items()
         ]
     )
-    out = base.join(extra, "gains_segment_code", "inner").join(wide, "gains_segment_code", "left")
-    return out.withColumn("campaign_group", F.lit(campaign).cast("int")).select(*SUMMARY_COLUMNS)
+    out = base.join(extra, keys, "inner").join(wide, keys, "left")
+    return out.withColumn("campaign_group", F.col("campaign_group").cast("int")).select(*SUMMARY_COLUMNS)
 
 
 def drift_report(
@@ -276,10 +288,14 @@ def segment_summary_approx_job(spark: SparkSession, source: str, campaign: int =
 
 def _two_summaries(spark: SparkSession, source: str, new: int, old: int) -> tuple[DataFrame, DataFrame]:
     t = ValidationTables.load(spark, source)
-    return (
-        segment_summary(t.fact, t.segments, t.extract, new),
-        segment_summary(t.fact, t.segments, t.extract, old),
-    )
+    return split_campaigns(segment_summaries(t.fact, t.segments, t.extract, [new, old]), new, old)
+
+
+def split_campaigns(summaries: DataFrame, new: int, old: int) -> tuple[DataFrame, DataFrame]:
+    """The ``new`` and ``old`` campaign rows of a multi-campaign summary, computed once."""
+    both = materialize(summaries)
+    camp = F.col("campaign_group")
+    return both.where(camp == F.lit(new)), both.where(camp == F.lit(old))
 
 
 def drift_report_job(spark: SparkSession, source: str, new: int = 201711, old: int = 201710) -> DataFrame:
