@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.operators.execution import materialize
+from scoreloom.operators.execution import bounded_broadcast, join_on_keys, materialize
 from scoreloom.operators.quantiles import approx_grouped_quantiles, grouped_quantiles
 
 
@@ -66,37 +66,32 @@ def rank_buckets(
     return df.withColumn(output, band_column(F.col(column), cuts, descending))
 
 
-def global_ranks(df: DataFrame, value: str, chunk: int = 100_000, buckets: int | None = None) -> DataFrame:
+def global_ranks(df: DataFrame, value: str, chunk: int = 100_000, bucket_values: int = 1_000_000) -> DataFrame:
     """Ranks ``1..n`` of the non-NULL values of ``value`` in ascending order, one row per value occurrence.
 
     Equal values take consecutive ranks.  Returns ``rank`` (long), ``value``
     and ``n``.  No single task sorts all rows: distinct values are counted,
-    split into value-range buckets at approximate quantiles (``buckets``
-    defaults to one per million distinct values, at least 64), ranked inside
-    their bucket and offset by the counts of earlier buckets.  Runs of equal
-    values are emitted in chunks of ``chunk`` ranks spread over partitions.
+    range-partitioned into buckets of about ``bucket_values`` distinct values
+    (Spark samples the boundaries), ranked inside their bucket and offset by
+    the counts of earlier buckets, which come from a window over the small
+    per-bucket totals table.  Runs of equal values are emitted in chunks of
+    ``chunk`` ranks spread over partitions.
     """
     v = F.col(value)
-    counts = materialize(df.where(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    stats = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("_c").alias("n")).first()
+    counts = df.where(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(counts)
+    stats = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("_c").alias("n"), F.max("_c").alias("hot")).first()
     distinct, n = int(stats["d"] or 0), int(stats["n"] or 0)
     if distinct == 0:
         return df.select(F.lit(0).cast("long").alias("rank"), v.alias("value"), F.lit(0).cast("long").alias("n")).limit(0)
-    nb = buckets or max(64, distinct // 1_000_000 + 1)
-    probs = [i / nb for i in range(1, nb)]
-    cuts = counts.agg(F.percentile_approx(F.col("_v").cast("double"), probs, 10 * nb).alias("q")).first()["q"]
-    cuts = sorted(set(float(c) for c in cuts))
-    arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
-    bucketed = counts.withColumn("_b", F.size(F.filter(arr, lambda c: c < F.col("_v").cast("double"))))
-    totals = {r["_b"]: int(r["t"]) for r in bucketed.groupBy("_b").agg(F.sum("_c").alias("t")).collect()}
-    offsets, running = {}, 0
-    for b in sorted(totals):
-        offsets[b] = running
-        running += totals[b]
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("long"))])
+    buckets = max(1, -(-distinct // bucket_values))
+    ranged = materialize(counts.repartitionByRange(buckets, "_v").withColumn("_b", F.spark_partition_id()))
+    totals = ranged.groupBy("_b").agg(F.sum("_c").alias("_t"), F.min("_v").alias("_first"))
+    before = F.sum("_t").over(Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_b", F.coalesce(before, F.lit(0)).cast("long").alias("_offset"))
     run = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = bucketed.select(
-        "_v", "_c", (offset_map[F.col("_b")] + F.sum("_c").over(run) - F.col("_c") + 1).alias("_start")
+    starts = join_on_keys(ranged, bounded_broadcast(offsets, 10_000_000), ["_b"]).select(
+        "_v", "_c", (F.col("_offset") + F.sum("_c").over(run) - F.col("_c") + 1).alias("_start")
     )
     last_chunk = F.floor((F.col("_c") - 1) / F.lit(chunk)).cast("long")
     chunks = starts.select(
@@ -106,7 +101,7 @@ def global_ranks(df: DataFrame, value: str, chunk: int = 100_000, buckets: int |
         (F.col("_start") + F.col("_k") * F.lit(chunk)).alias("_lo"),
         F.least(F.col("_start") + F.col("_c") - 1, F.col("_start") + (F.col("_k") + 1) * F.lit(chunk) - 1).alias("_hi"),
     )
-    if totals and max(totals.values()) > chunk:
+    if int(stats["hot"] or 0) > chunk:
         chunks = chunks.repartition("_v", "_lo")
     return chunks.select(
         F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("rank"), F.col("_v").alias("value"), F.lit(n).cast("long").alias("n")

@@ -79,6 +79,6 @@ def test_bands_ties_cuts_and_nulls(spark):
 def test_global_ranks_with_ties_and_chunks(spark):
     vals = [3.0] * 7 + [1.0, 2.0, 2.0, 5.0] + [None]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
-    got = sorted((r["rank"], r["value"]) for r in global_ranks(df, "v", chunk=2, buckets=3).collect())
+    got = sorted((r["rank"], r["value"]) for r in global_ranks(df, "v", chunk=2, bucket_values=2).collect())
     assert [g[0] for g in got] == list(range(1, 12))
     assert [g[1] for g in got] == sorted(v for v in vals if v is not None)
