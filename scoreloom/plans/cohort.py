@@ -8,12 +8,13 @@ mixed models with a correlated random intercept and age slope per subject.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.distributions import normal_quantile_column
 from scoreloom.operators import describe, mixed
 from scoreloom.operators.execution import materialize
+from scoreloom.operators.panel import center, lag_difference
 from scoreloom.operators.ranking import global_ranks
 from scoreloom.operators.reshape import melt_visits
 from scoreloom.operators.smooth import smooth_curve
@@ -62,12 +63,8 @@ def visit_table(cohort: DataFrame, measure: str = "fa_fx") -> DataFrame:
         F.col("reggieid").cast("string").alias("reggieid"), *COVARIATES, F.inline(F.array(*structs))
     ).dropna(subset=["reggieid", *COVARIATES, measure, "age"])
     rows = rows.withColumn("amyloid_diff", F.col("v2_pib_8roi") - F.col("v1_pib_8roi"))
-    rows = materialize(rows)
-    mean_age = rows.agg(F.avg("age")).first()[0]
-    centred = F.col("age") - F.lit(mean_age if mean_age is not None else 0.0)
-    return rows.select(
-        "reggieid", *COVARIATES, "time", measure, centred.alias("age"), "amyloid_diff"
-    )
+    rows = center(materialize(rows), ["age"])
+    return rows.select("reggieid", *COVARIATES, "time", measure, "age", "amyloid_diff")
 
 
 def visit_number(time: Column) -> Column:
@@ -77,10 +74,8 @@ def visit_number(time: Column) -> Column:
 
 def visit_change(table: DataFrame, measure: str = "fa_fx") -> DataFrame:
     """Change in the measure since the subject's previous row (by visit, ties by value)."""
-    w = Window.partitionBy("reggieid").orderBy("visit", measure)
-    return table.select("reggieid", visit_number(F.col("time")).alias("visit"), measure).withColumn(
-        f"{measure}_change", F.col(measure) - F.lag(measure).over(w)
-    )
+    rows = table.select("reggieid", visit_number(F.col("time")).alias("visit"), measure)
+    return lag_difference(rows, ["reggieid"], ["visit", measure], measure)
 
 
 # Mixed models ----------------------------------------------------------------

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions import economics as econ
+from scoreloom.operators.columns import route
 from scoreloom.operators.execution import bounded_broadcasts, materialize
 from scoreloom.operators.inference import Model, apply_model
 from scoreloom.operators.lookups import (
@@ -171,11 +172,9 @@ def price_contacts(
         .join(standard, F.col("ppf_prod_cd") == F.col("t_prod_code"), "inner")
     )
     contract = F.col("contract")
-    is_special = contract.isin(list(config.special_contracts))
-    is_standard = ~contract.isin(list(config.special_contracts))
 
     def routed(name: str) -> Column:
-        return F.when(is_special, F.col(f"s_{name}")).when(is_standard, F.col(f"t_{name}"))
+        return route(contract, config.special_contracts, F.col(f"s_{name}"), F.col(f"t_{name}"))
 
     p, amount = F.col("prob_score"), F.col("amount")
     has_contract = contract.isNotNull()

@@ -23,23 +23,13 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.change import change_flag, relative_change, size_flag
 from scoreloom.operators.execution import bounded_broadcast, materialize
-from scoreloom.operators.quantiles import approx_grouped_quantiles, grouped_quantiles
+from scoreloom.operators.profile import Metric, Source, profile, stack_metrics, truncated
 from scoreloom.sources.sinks import append_table, create_if_absent
 from scoreloom.sources.tables import load_table
 
 SEGMENT_ROWS = 1_000_000
 
 
-@dataclass(frozen=True)
-class Metric:
-    """One profiled metric: report label, column suffix, source column and median scale."""
-
-    label: str
-    suffix: str
-    column: str
-    scale: int
-
-
 #: Fact metrics, in summary column order; medians are taken of values truncated at 1e-8.
 FACT_METRICS = (
     Metric("ME", "me", "marketing_efficiency", 10**8),
@@ -75,21 +65,6 @@ REPORT_COLUMNS = [
 ]
 
 
-def truncated(column: str, scale: int):
-    """``trunc(x * scale)`` as a long, the fixed-point value whose median is reported; NaN counts as missing."""
-    x = F.col(column)
-    scaled = x if scale == 1 else x * F.lit(float(scale))
-    return F.when(F.isnan(x), F.lit(None)).otherwise(scaled).cast("long")
-
-
-def _medians(long: DataFrame, exact: bool) -> DataFrame:
-    """Median per (campaign, segment, metric) of ``value`` weighted by ``w``."""
-    keys = ["campaign_group", "gains_segment_code", "metric"]
-    if exact:
-        return grouped_quantiles(long, keys, "value", [0.5], weight="w", names=["median"])
-    return approx_grouped_quantiles(long.where(F.col("w") == 1), keys, "value", [0.5], names=["median"])
-
-
 def segment_summary(
     fact: DataFrame,
     segments: DataFrame,
@@ -126,52 +101,19 @@ def segment_summaries(
     )
     facts = fact.drop("campaign_group").join(bounded_broadcast(segs, SEGMENT_ROWS), "score_segment_skey", "inner")
     facts = materialize(facts)
-    base = facts.groupBy(*keys).agg(
-        F.min("gains_segment_description").alias("gains_segment_description"),
-        *[F.count(m.column).alias(f"n_{m.suffix}") for m in FACT_METRICS],
-        *[F.avg(m.column).alias(f"avg_{m.suffix}") for m in FACT_METRICS],
-    )
-    fact_long = facts.select(
-        *keys,
-        F.inline(F.array(*[
-            F.struct(F.lit(m.suffix).alias("metric"), truncated(m.column, m.scale).alias("value"), F.lit(1).cast("long").alias("w"))
-            for m in FACT_METRICS
-        ])),
-    )
-
     pairs = facts.groupBy("individual_original_skey", "organization_skey", *keys).agg(F.count(F.lit(1)).alias("w"))
     people = extract.where(F.col("campaign_group").isin(list(campaigns))).select(
         "individual_original_skey", "organization_skey", "campaign_group", "eligage", "numtotall24mo"
     )
-    matched = materialize(people.join(pairs, ["individual_original_skey", "organization_skey", "campaign_group"], "inner"))
-    w = F.col("w")
-
-    def weighted(col: str, suffix: str):
-        x = F.col(col)
-        n = F.sum(F.when(x.isNotNull(), w).otherwise(0)).cast("long")
-        return [n.alias(f"n_{suffix}"), F.try_divide(F.sum(x * w), n.cast("double")).alias(f"avg_{suffix}")]
-
-    extra = matched.groupBy(*keys).agg(*weighted("eligage", "age"), *weighted("numtotall24mo", "counter"))
-    extract_long = matched.select(
-        *keys,
-        F.inline(F.array(*[
-            F.struct(F.lit(m.suffix).alias("metric"), truncated(m.column, m.scale).alias("value"), F.col("w").cast("long").alias("w"))
-            for m in EXTRACT_METRICS
-        ])),
+    matched = people.join(pairs, ["individual_original_skey", "organization_skey", "campaign_group"], "inner")
+    out = profile(
+        [
+            Source(facts, FACT_METRICS, carry={"gains_segment_description": F.min("gains_segment_description")}),
+            Source(materialize(matched), EXTRACT_METRICS, weight="w"),
+        ],
+        keys,
+        exact=exact,
     )
-    if not exact:
-        extract_long = extract_long.select(
-            *keys, "metric", "value", F.explode(F.array_repeat(F.lit(1).cast("long"), F.col("w").cast("int"))).alias("w")
-        )
-    medians = _medians(fact_long.unionByName(extract_long), exact)
-    scales = {m.suffix: m.scale for m in FACT_METRICS + EXTRACT_METRICS}
-    wide = medians.groupBy(*keys).agg(
-        *[
-            F.max(F.when(F.col("metric") == F.lit(s), F.col("median") / F.lit(float(sc)) if sc != 1 else F.col("median"))).alias(f"median_{s}")
-            for s, sc in scales.items()
-        ]
-    )
-    out = base.join(extra, keys, "inner").join(wide, keys, "left")
     return out.withColumn("campaign_group", F.col("campaign_group").cast("int")).select(*SUMMARY_COLUMNS)
 
 
@@ -201,26 +143,25 @@ def drift_report(
         desc = F.when(F.col("new_gains_segment_code").isNotNull(), desc).otherwise(F.col("old_gains_segment_description"))
     labels = {m.suffix: m.label for m in FACT_METRICS + EXTRACT_METRICS}
 
-    def metric_row(s: str):
+    def metric_row(s: str) -> dict:
         n_new, n_old = F.col(f"new_n_{s}"), F.col(f"old_n_{s}")
         count_base = F.col("old_n_aqm") if s == "pp" else n_old
-        return F.struct(
-            F.lit(labels[s]).alias("variable"),
-            n_new.cast("long").alias("count"),
-            n_old.cast("long").alias("count_old"),
-            F.try_divide((n_new - n_old).cast("double"), count_base.cast("double")).alias("count_pct_chg"),
-            F.col(f"new_avg_{s}").alias("avg"),
-            F.col(f"old_avg_{s}").alias("avg_old"),
-            relative_change(F.col(f"new_avg_{s}"), F.col(f"old_avg_{s}")).alias("avg_pct_chg"),
-            F.col(f"new_median_{s}").alias("median"),
-            F.col(f"old_median_{s}").alias("median_old"),
-            relative_change(F.col(f"new_median_{s}"), F.col(f"old_median_{s}")).alias("median_pct_chg"),
-        )
-
-    stacked = joined.select(
-        code.alias("gains_segment_code"),
-        desc.alias("gains_segment_description"),
-        F.inline(F.array(*[metric_row(s) for s in REPORT_ORDER])),
+        return {
+            "variable": F.lit(labels[s]),
+            "count": n_new.cast("long"),
+            "count_old": n_old.cast("long"),
+            "count_pct_chg": F.try_divide((n_new - n_old).cast("double"), count_base.cast("double")),
+            "avg": F.col(f"new_avg_{s}"),
+            "avg_old": F.col(f"old_avg_{s}"),
+            "avg_pct_chg": relative_change(F.col(f"new_avg_{s}"), F.col(f"old_avg_{s}")),
+            "median": F.col(f"new_median_{s}"),
+            "median_old": F.col(f"old_median_{s}"),
+            "median_pct_chg": relative_change(F.col(f"new_median_{s}"), F.col(f"old_median_{s}")),
+        }
+
+    stacked = stack_metrics(
+        joined, [code.alias("gains_segment_code"), desc.alias("gains_segment_description")],
+        [metric_row(s) for s in REPORT_ORDER],
     )
     flagged = (
         stacked.withColumn("size_flag", size_flag(F.col("count"), size))
