@@ -5,55 +5,42 @@ For each grid point ``x`` the nearest ``q = floor(span * n)`` rows by
 smallest distance), and the fitted value is the intercept of the weighted
 least-squares quadratic in ``x_i - x`` (Cleveland 1979).
 
-The rows are first reduced to sufficient statistics per group and distinct
-``x``: the count and the sum of ``y``.  Every weighted sum the fit needs is a
-sum over distinct ``x`` values of those statistics, so the result is exact,
-and each group's task holds only its distinct ``x`` values -- measurement
-precision bounds them (ages in hundredths of a year give a few thousand per
-group whatever the number of rows).  The bound is checked before the groups
-are processed.
+No group is ever held in one task:
+
+1. Rows are reduced to ``(group, x, count, sum of y)``, which is all the fit
+   needs (every weighted sum is a sum over distinct ``x``).
+2. ``D`` for every group and grid point is found exactly by narrowing a
+   bracket on the distance with weighted histograms: each round is one pass
+   in which every task bins the distances of its own rows and Spark adds the
+   bins up.  A bracket is done when its bin holds one distinct distance.
+3. With ``D`` known, each task adds its rows' weighted moments to every grid
+   point, Spark sums them per group and point, and the 3 x 3 normal
+   equations are solved with Column arithmetic.
+
+The driver only holds the bracket state, one entry per group and grid point,
+which is the size of the result itself.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Distinct x values a group may hold in one task.
-MAX_DISTINCT_X = 5_000_000
-
-
-def _loess_group(xs: np.ndarray, cnt: np.ndarray, sy: np.ndarray, grid: np.ndarray, span: float) -> np.ndarray:
-    n = int(cnt.sum())
-    q = int(np.floor(span * n))
-    out = np.full(len(grid), np.nan)
-    if q < 1:
-        return out
-    for k, x in enumerate(grid):
-        d = np.abs(xs - x)
-        order = np.argsort(d, kind="stable")
-        cum = np.cumsum(cnt[order])
-        D = d[order][np.searchsorted(cum, q)]
-        if not D > 0:
-            continue
-        u = d / D
-        w = np.where(u < 1, (1 - u ** 3) ** 3, 0.0)
-        if np.count_nonzero(w > 0) < 3:
-            continue
-        z = xs - x
-        wc, wy = w * cnt, w * sy
-        s = [np.sum(wc * z ** j) for j in range(5)]
-        t = [np.sum(wy * z ** j) for j in range(3)]
-        a = np.array([[s[0], s[1], s[2]], [s[1], s[2], s[3]], [s[2], s[3], s[4]]])
-        try:
-            coef = np.linalg.solve(a, np.array(t))
-        except np.linalg.LinAlgError:
-            continue
-        out[k] = coef[0]
-    return out
+from scoreloom.operators.execution import bounded_broadcast, join_on_keys, materialize
+
+#: Histogram bins per bracket and round.
+BINS = 1024
+
+
+def _key(row, by: list[str]) -> tuple:
+    return tuple(row[c] for c in by)
+
+
+def _grid(lo: float, hi: float, points: int) -> np.ndarray:
+    return lo + np.arange(points) * (hi - lo) / (points - 1)
 
 
 def smooth_curve(df: DataFrame, by: list[str], x: str, y: str, span: float = 0.75, points: int = 80) -> DataFrame:
@@ -66,26 +53,126 @@ def smooth_curve(df: DataFrame, by: list[str], x: str, y: str, span: float = 0.7
     column) and ``fitted``.
     """
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    stats = rows.groupBy(*by, F.col(x).cast("double").alias("_x")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col(y).cast("double")).alias("_sy")
+    stats = materialize(
+        rows.groupBy(*by, F.col(x).cast("double").alias("_x")).agg(
+            F.count(F.lit(1)).cast("double").alias("_c"), F.sum(F.col(y).cast("double")).alias("_sy")
+        )
     )
-    widest = stats.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if widest > MAX_DISTINCT_X:
-        raise ValueError(f"a group has {widest} distinct {x} values; more than {MAX_DISTINCT_X} cannot be smoothed in one task")
-    key_fields = [df.schema[c] for c in by]
-    schema = T.StructType(key_fields + [
-        T.StructField("point", T.IntegerType()), T.StructField(x, T.DoubleType()), T.StructField("fitted", T.DoubleType()),
+    groups = stats.groupBy(*by).agg(F.sum("_c").alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")).collect()
+    if not groups:
+        schema = T.StructType([df.schema[c] for c in by] + [
+            T.StructField("point", T.IntegerType()), T.StructField(x, T.DoubleType()), T.StructField("fitted", T.DoubleType())])
+        return df.sparkSession.createDataFrame([], schema)
+    state = {}
+    for g in groups:
+        grid = _grid(g["_lo"], g["_hi"], points)
+        q = int(np.floor(span * g["_n"]))
+        reach = np.maximum(grid - g["_lo"], g["_hi"] - grid)
+        state[_key(g, by)] = {
+            "grid": grid, "q": q, "lo": np.zeros(points), "hi": reach, "below": np.zeros(points),
+            "done": np.full(points, q < 1), "D": np.full(points, np.nan),
+        }
+    key_fields = [stats.schema[c] for c in by]
+    hist_schema = T.StructType(key_fields + [
+        T.StructField("_k", T.IntegerType()), T.StructField("_bin", T.IntegerType()), T.StructField("_w", T.DoubleType()),
+        T.StructField("_dmin", T.DoubleType()), T.StructField("_dmax", T.DoubleType()),
     ])
+    for _ in range(64):
+        if all(s["done"].all() for s in state.values()):
+            break
+        snapshot = {k: {f: v[f] for f in ("grid", "lo", "hi", "done")} for k, v in state.items()}
+
+        def histograms(batches, snapshot=snapshot):
+            for pdf in batches:
+                for key, g in (pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]):
+                    key = key if isinstance(key, tuple) else (key,)
+                    st = snapshot[key]
+                    xs, cs = g["_x"].to_numpy(), g["_c"].to_numpy()
+                    out = []
+                    for k in np.flatnonzero(~st["done"]):
+                        d = np.abs(xs - st["grid"][k])
+                        lo, hi = st["lo"][k], st["hi"][k]
+                        m = (d >= lo) & (d <= hi)
+                        if not m.any():
+                            continue
+                        dk, ck = d[m], cs[m]
+                        b = np.zeros(len(dk), dtype=np.int64) if hi <= lo else np.minimum(((dk - lo) / (hi - lo) * BINS).astype(np.int64), BINS - 1)
+                        frame = pd.DataFrame({"_bin": b, "_w": ck, "_d": dk}).groupby("_bin").agg(
+                            _w=("_w", "sum"), _dmin=("_d", "min"), _dmax=("_d", "max")).reset_index()
+                        frame["_k"] = k
+                        out.append(frame)
+                    if out:
+                        res = pd.concat(out, ignore_index=True)
+                        for c, v in zip(by, key):
+                            res[c] = v
+                        res["_bin"] = res["_bin"].astype("int32")
+                        res["_k"] = res["_k"].astype("int32")
+                        yield res[[f.name for f in hist_schema.fields]]
+
+        hist = stats.mapInPandas(histograms, hist_schema).groupBy(*by, "_k", "_bin").agg(
+            F.sum("_w").alias("_w"), F.min("_dmin").alias("_dmin"), F.max("_dmax").alias("_dmax"))
+        run = Window.partitionBy(*by, "_k").orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        bins = hist.withColumn("_cum", F.sum("_w").over(run)).collect()
+        chosen: dict = {}
+        for r in bins:
+            st = state[_key(r, by)]
+            k = r["_k"]
+            target = st["q"] - st["below"][k]
+            if r["_cum"] - r["_w"] < target <= r["_cum"]:
+                chosen[(_key(r, by), k)] = r
+        for (key, k), r in chosen.items():
+            st = state[key]
+            st["below"][k] += r["_cum"] - r["_w"]
+            st["lo"][k], st["hi"][k] = r["_dmin"], r["_dmax"]
+            if r["_dmin"] == r["_dmax"]:
+                st["D"][k] = r["_dmin"]
+                st["done"][k] = True
+    return _fit_at_grid(stats, by, x, state, points)
+
+
+def _fit_at_grid(stats: DataFrame, by: list[str], x: str, state: dict, points: int) -> DataFrame:
+    """Weighted moments at every grid point from task-local partial sums, then the intercept."""
+    snapshot = {k: {"grid": v["grid"], "D": v["D"]} for k, v in state.items()}
+    key_fields = [stats.schema[c] for c in by]
+    names = ["s0", "s1", "s2", "s3", "s4", "t0", "t1", "t2", "npos"]
+    schema = T.StructType(key_fields + [T.StructField("point", T.IntegerType())] + [T.StructField(n, T.DoubleType()) for n in names])
+
+    def moments(batches):
+        for pdf in batches:
+            for key, g in (pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]):
+                key = key if isinstance(key, tuple) else (key,)
+                st = snapshot[key]
+                xs, cs, sy = g["_x"].to_numpy(), g["_c"].to_numpy(), g["_sy"].to_numpy()
+                z = xs[None, :] - st["grid"][:, None]
+                D = st["D"][:, None]
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    u = np.abs(z) / D
+                    w = np.where(u < 1, (1 - u ** 3) ** 3, 0.0)
+                w = np.nan_to_num(w)
+                wc, wy = w * cs[None, :], w * sy[None, :]
+                cols = {f"s{j}": (wc * z ** j).sum(axis=1) for j in range(5)}
+                cols.update({f"t{j}": (wy * z ** j).sum(axis=1) for j in range(3)})
+                cols["npos"] = (w > 0).sum(axis=1).astype(float)
+                res = pd.DataFrame(cols)
+                res["point"] = np.arange(1, points + 1, dtype=np.int32)
+                for c, v in zip(by, key):
+                    res[c] = v
+                yield res[[f.name for f in schema.fields]]
+
+    sums = stats.mapInPandas(moments, schema).groupBy(*by, "point").agg(*[F.sum(n).alias(n) for n in names])
+    grid_rows = [key + (k + 1, float(v["grid"][k]), float(v["D"][k]) if np.isfinite(v["D"][k]) else None)
+                 for key, v in state.items() for k in range(points)]
+    grid_schema = T.StructType(key_fields + [T.StructField("point", T.IntegerType()), T.StructField(x, T.DoubleType()),
+                                             T.StructField("_D", T.DoubleType())])
+    grid = stats.sparkSession.createDataFrame(grid_rows, grid_schema)
+    out = join_on_keys(bounded_broadcast(grid, 10_000_000), sums, by + ["point"], "left")
+    s = [F.col(f"s{j}") for j in range(5)]
+    t = [F.col(f"t{j}") for j in range(3)]
+    det = _det3(s[0], s[1], s[2], s[1], s[2], s[3], s[2], s[3], s[4])
+    num = _det3(t[0], s[1], s[2], t[1], s[2], s[3], t[2], s[3], s[4])
+    ok = (F.col("_D") > 0) & (F.col("npos") >= 3) & (det != 0)
+    return out.select(*by, "point", x, F.when(ok, num / det).alias("fitted"))
+
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        xs = pdf["_x"].to_numpy(dtype=float)
-        lo, hi = xs.min(), xs.max()
-        grid = lo + np.arange(points) * (hi - lo) / (points - 1)
-        fitted = _loess_group(xs, pdf["_n"].to_numpy(dtype=float), pdf["_sy"].to_numpy(dtype=float), grid, span)
-        out = {c: [pdf[c].iloc[0]] * points for c in by}
-        out["point"] = np.arange(1, points + 1, dtype=np.int32)
-        out[x] = grid
-        out["fitted"] = fitted
-        return pd.DataFrame(out)
-
-    return stats.groupBy(*by).applyInPandas(per_group, schema)
+def _det3(a: Column, b: Column, c: Column, d: Column, e: Column, f: Column, g: Column, h: Column, i: Column) -> Column:
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)

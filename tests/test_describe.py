@@ -40,12 +40,15 @@ def _loess_brute(x, y, at, span=0.75):
     return coef[0]
 
 
-def test_smooth_matches_brute_force(spark):
-    table = cohort.visit_table(cohort.load_cohort(spark, data("sf0.001")), "fa_fx")
-    got = smooth_curve(table, ["time"], "age", "fa_fx").where("time = 'v1_fa_fx'").toPandas().sort_values("point")
-    pdf = table.where("time = 'v1_fa_fx'").toPandas()
-    for _, row in got.iloc[::13].iterrows():
-        exp = _loess_brute(pdf.age.to_numpy(), pdf.fa_fx.to_numpy(), row["age"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_smooth_matches_brute_force(spark, folder):
+    table = cohort.visit_table(cohort.load_cohort(spark, data(folder)), "fa_fx")
+    got = smooth_curve(table, ["time"], "age", "fa_fx").toPandas()
+    pdf = table.toPandas()
+    assert len(got) == 80 * pdf.time.nunique()
+    for (time, _), row in got.set_index(["time", "point"]).iterrows():
+        part = pdf[pdf.time == time]
+        exp = _loess_brute(part.age.to_numpy(), part.fa_fx.to_numpy(), row["age"])
         if exp is None:
             assert row["fitted"] is None or np.isnan(row["fitted"])
         else:
