@@ -26,15 +26,18 @@ from scoreloom.sources.tables import load_table
 
 
 def facts_with_new_runs(spark: SparkSession, source: str, campaign: int) -> DataFrame:
-    """Stored score facts plus the non-contributory and prospective runs of ``campaign``."""
+    """Stored score facts plus the non-contributory and prospective runs of ``campaign``.
+
+    Only the new runs are kept in memory; the stored history stays a lazy scan
+    that the summary filters by segment key.
+    """
     tables = ScoringTables.load(spark, source)
     stored = load_table(spark, source, "score_fact")
-    runs = [score_run(tables, campaign, cfg) for cfg in (NONCONTRIBUTORY, PROSPECTIVE)]
-    cols = stored.columns
+    runs = [materialize(score_run(tables, campaign, cfg)) for cfg in (NONCONTRIBUTORY, PROSPECTIVE)]
     out = stored
     for r in runs:
-        out = out.unionByName(r.select(*cols))
-    return materialize(out)
+        out = out.unionByName(r.select(*stored.columns))
+    return out
 
 
 def campaign_scoring_run_job(spark: SparkSession, source: str, campaign: int = 201712) -> DataFrame:

@@ -28,6 +28,8 @@ from scoreloom.sources.sinks import append_table, create_if_absent
 from scoreloom.sources.tables import load_table
 
 SEGMENT_ROWS = 1_000_000
+#: Segment keys resolved to at most this many values are pushed into the fact scan as an IN list.
+SEGMENT_KEYS = 10_000
 
 
 #: Fact metrics, in summary column order; medians are taken of values truncated at 1e-8.
@@ -99,6 +101,9 @@ def segment_summaries(
     segs = segments.where(F.col("campaign_group").isin(list(campaigns))).select(
         "score_segment_skey", "campaign_group", "gains_segment_code", "gains_segment_description"
     )
+    found = segs.select("score_segment_skey").limit(SEGMENT_KEYS + 1).collect()
+    if len(found) <= SEGMENT_KEYS:
+        fact = fact.where(F.col("score_segment_skey").isin([r[0] for r in found if r[0] is not None]))
     facts = fact.drop("campaign_group").join(bounded_broadcast(segs, SEGMENT_ROWS), "score_segment_skey", "inner")
     facts = materialize(facts)
     pairs = facts.groupBy("individual_original_skey", "organization_skey", *keys).agg(F.count(F.lit(1)).alias("w"))
