@@ -9,6 +9,8 @@ folder without writing, by adding the new runs' facts to the stored ones.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.execution import materialize
@@ -29,11 +31,14 @@ def facts_with_new_runs(spark: SparkSession, source: str, campaign: int) -> Data
     """Stored score facts plus the non-contributory and prospective runs of ``campaign``.
 
     Only the new runs are kept in memory; the stored history stays a lazy scan
-    that the summary filters by segment key.
+    that the summary filters by segment key.  The two runs are independent, so
+    their small planning jobs (key lookups, size checks, cut points) are
+    submitted from two threads and run side by side.
     """
     tables = ScoringTables.load(spark, source)
     stored = load_table(spark, source, "score_fact")
-    runs = [materialize(score_run(tables, campaign, cfg)) for cfg in (NONCONTRIBUTORY, PROSPECTIVE)]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        runs = list(pool.map(lambda cfg: materialize(score_run(tables, campaign, cfg)), (NONCONTRIBUTORY, PROSPECTIVE)))
     out = stored
     for r in runs:
         out = out.unionByName(r.select(*stored.columns))

@@ -30,6 +30,8 @@ REFERENCE_SQL = {
     "campaign_scoring_run": "scoring_run_profile",
     "campaign_validation_cycle": "validation_cycle_drift",
     "reactor_readings_load": "typed_readings",
+    "reactor_repeated_keys": "repeated_experiment_keys",
+    "reactor_unknown_levels": "readings_with_unknown_levels",
     "reactor_mean_profile": "reactor_mean_trajectory",
     "treatment_time_trends": "treatment_time_lines",
     "reactor_time_pivot": "reactor_wide_by_time",

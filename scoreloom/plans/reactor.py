@@ -401,3 +401,13 @@ def random_intercept_job(spark: SparkSession, source: str) -> DataFrame:
     rows = [("group_sd" if r[0] == "sd_intercept" else r[0],) + tuple(r[1:]) for r in rows]
     rows += [(t, v, None, None) for t, v in fit.information_rows()]
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double")
+
+
+def repeated_keys_job(spark: SparkSession, source: str) -> DataFrame:
+    """Experiment keys (site, year, reactor, day) held by more than one reading, with the row count."""
+    return repeated_keys(load_readings(spark, source))
+
+
+def unknown_levels_job(spark: SparkSession, source: str) -> DataFrame:
+    """Readings whose sand or water is not one of the design's levels."""
+    return unknown_levels(load_readings(spark, source))
