@@ -28,13 +28,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
 
 
 def bounded_broadcasts(frames: list[DataFrame], max_rows: int = BROADCAST_ROWS) -> list[DataFrame]:
-    """``bounded_broadcast`` for several frames, with all sizes checked in one job."""
+    """``bounded_broadcast`` for several frames, with all sizes counted in one job.
+
+    Each frame is counted with a partial aggregation (no single-partition
+    limit stage); the frames are lookups, so counting them costs no more than
+    the scan the join makes anyway.
+    """
     if not frames:
         return []
-    probes = [
-        f.limit(max_rows + 1).groupBy().count().select(F.lit(i).alias("i"), F.col("count").alias("n"))
-        for i, f in enumerate(frames)
-    ]
+    probes = [f.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, f in enumerate(frames)]
     union = probes[0]
     for p in probes[1:]:
         union = union.unionByName(p)

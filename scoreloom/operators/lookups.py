@@ -27,6 +27,8 @@ EXTRACT_FACTOR_KEY = [
     "billtype",
     "organizationppfsegment",
 ]
+#: Matching model rows deduplicated on the driver; more are deduplicated by Spark.
+MODEL_ROWS = 1_000
 COST_COLUMNS = ["prod_code", "score_segment_skey", "mktcost", "sa_cost_pm", "variable_cost_pb"]
 
 
@@ -58,12 +60,16 @@ def score_model_key(models: DataFrame, campaign: int, model_id: int) -> int:
     Fails when no row matches or matching rows disagree, so a scoring run
     never stamps a wrong or missing key on its facts.
     """
-    rows = model_key_frame(models, campaign, model_id).limit(2).collect()
-    if len(rows) != 1 or rows[0][0] is None:
+    matching = models.where((F.col("campaign_group") == F.lit(campaign)) & (F.col("model_id") == F.lit(model_id)))
+    rows = matching.select("score_model_skey").limit(MODEL_ROWS + 1).collect()
+    if len(rows) > MODEL_ROWS:
+        rows = model_key_frame(models, campaign, model_id).limit(2).collect()
+    keys = {r[0] for r in rows}
+    if len(keys) != 1 or None in keys:
         raise LookupError(
-            f"campaign {campaign}, model {model_id}: expected one score model key, found {len(rows)}"
+            f"campaign {campaign}, model {model_id}: expected one score model key, found {len(keys)}"
         )
-    return int(rows[0][0])
+    return int(keys.pop())
 
 
 def profit_factors_as_of(rates: DataFrame, family: str, as_of: dt.date | str) -> DataFrame:
