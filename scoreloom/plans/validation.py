@@ -135,7 +135,7 @@ def drift_report(
     Summaries pair on ``gains_segment_code``; ``how="full"`` keeps segments
     found on one side only (the other side's values NULL).  Changes are
     ``(new - old) / old``; the PP count change divides by the old AQM count,
-    as the original report did.  Flags: ``size_flag`` 10 for counts above
+    by the report's definition.  Flags: ``size_flag`` 10 for counts above
     ``size``; change flags 1 above ``threshold`` (absolute value when
     ``two_sided``), NULL changes never flag; ``total_flag`` sums the four.
     """
