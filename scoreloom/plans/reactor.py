@@ -309,8 +309,12 @@ def fit_by_time_job(spark: SparkSession, source: str) -> DataFrame:
     return fit_by_time(load_readings(spark, source))
 
 
+#: Raw columns every reactor design column is built from.
+DESIGN_VARIABLES = ["sand", "water", "year", "time"]
+
+
 def _fit_table(spark: SparkSession, readings: DataFrame, design: dict[str, Column], y: str) -> DataFrame:
-    return linear.coefficient_table(spark, linear.fit_linear(readings, design, y))
+    return linear.coefficient_table(spark, linear.fit_linear(readings, design, y, DESIGN_VARIABLES))
 
 
 def growth_model_fit_job(spark: SparkSession, source: str) -> DataFrame:
@@ -340,8 +344,7 @@ def growth_model_anova_job(spark: SparkSession, source: str) -> DataFrame:
     """F test of the interaction growth model against the additive one, from one aggregate."""
     design = growth_design()
     terms = list(design.keys())
-    row = linear.linear_moments(load_readings(spark, source), design, "biomass").first()
-    n, m = linear.moments_from_row(row.asDict(), len(terms))
+    n, m = linear.design_moments(load_readings(spark, source), design, "biomass", DESIGN_VARIABLES)
     full = linear.fit_from_moments(terms, n, m)
     additive = [terms.index(c) for c in additive_growth_design()]
     small = linear.fit_from_moments(terms, n, m, additive)
@@ -352,8 +355,7 @@ def growth_term_selection_job(spark: SparkSession, source: str) -> DataFrame:
     """Backward AIC elimination of growth-model terms for respiration."""
     design = growth_design()
     terms = list(design.keys())
-    row = linear.linear_moments(load_readings(spark, source), design, "respiration").first()
-    n, m = linear.moments_from_row(row.asDict(), len(terms))
+    n, m = linear.design_moments(load_readings(spark, source), design, "respiration", DESIGN_VARIABLES)
     path = linear.backward_selection(terms, n, m, growth_term_columns(), GROWTH_TERMS)
     return spark.createDataFrame(path, "step int, dropped string, terms string, rank bigint, rss double, aic double")
 
@@ -362,7 +364,7 @@ def growth_fit_residuals_job(spark: SparkSession, source: str) -> DataFrame:
     """Fitted values and residuals of the pooled biomass growth model, per reading used."""
     readings = load_readings(spark, source)
     design = growth_design()
-    fit = linear.fit_linear(readings, design, "biomass")
+    fit = linear.fit_linear(readings, design, "biomass", DESIGN_VARIABLES)
     complete = F.col("biomass").isNotNull()
     for c in design.values():
         complete = complete & c.isNotNull()

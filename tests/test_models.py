@@ -28,13 +28,14 @@ def _lstsq_kept(X):
     return kept
 
 
+@pytest.mark.parametrize("variables", [None, reactor.DESIGN_VARIABLES])
 @pytest.mark.parametrize("design_fn,y", [
     (reactor.growth_design, "biomass"), (reactor.additive_growth_design, "biomass"),
     (reactor.sand_time_design, "biomass"), (reactor.respiration_selected_design, "respiration"),
 ])
-def test_pooled_fits_match_lstsq(spark, design_fn, y):
+def test_pooled_fits_match_lstsq(spark, design_fn, y, variables):
     design = design_fn()
-    fit = linear.fit_linear(reactor.load_readings(spark, data("sf0.001")), design, y)
+    fit = linear.fit_linear(reactor.load_readings(spark, data("sf0.001")), design, y, variables)
     X, yv = _design_rows(spark, design, y)
     kept = _lstsq_kept(X)
     beta, *_ = np.linalg.lstsq(X[:, kept], yv, rcond=None)
@@ -48,6 +49,16 @@ def test_pooled_fits_match_lstsq(spark, design_fn, y):
     np.testing.assert_allclose([fit.std_error[i] for i in kept], np.sqrt(np.diag(cov)), rtol=1e-6)
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_cell_moments_equal_row_moments(spark, folder):
+    readings = reactor.load_readings(spark, data(folder))
+    design = reactor.growth_design()
+    n1, m1 = linear.design_moments(readings, design, "respiration")
+    n2, m2 = linear.design_moments(readings, design, "respiration", reactor.DESIGN_VARIABLES)
+    assert n1 == n2
+    np.testing.assert_allclose(m2, m1, rtol=1e-11, atol=1e-6)
+
+
 def test_growth_design_rank_and_aliasing(spark):
     fit = linear.fit_linear(reactor.load_readings(spark, data("sf0.01")), reactor.growth_design(), "biomass")
     assert fit.rank == 21
