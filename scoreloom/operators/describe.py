@@ -92,15 +92,14 @@ def box_summary(df: DataFrame, by: list[str], value: str) -> DataFrame:
     rows = join_on_keys(df.where(F.col(value).isNotNull()), bounded_broadcast(fences, 1_000_000), by)
     v = F.col(value)
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    # No value lies between a fence and its whisker, so values outside the
+    # whiskers are exactly the values outside the fences: one aggregation.
     whisk = rows.groupBy(*by).agg(
-        F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker")
+        F.min(F.when(inside, v)).alias("lower_whisker"),
+        F.max(F.when(inside, v)).alias("upper_whisker"),
+        F.sum(F.when(inside, 0).otherwise(1)).cast("long").alias("n_outliers"),
     )
     out = join_on_keys(q, whisk, by)
-    counted = join_on_keys(rows, bounded_broadcast(whisk, 1_000_000), by)
-    outliers = counted.groupBy(*by).agg(
-        F.sum(F.when((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")), 1).otherwise(0)).cast("long").alias("n_outliers")
-    )
-    out = join_on_keys(out, outliers, by)
     return out.select(*by, "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers")
 
 
