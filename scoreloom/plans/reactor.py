@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -383,21 +384,23 @@ def random_intercept_job(spark: SparkSession, source: str) -> DataFrame:
     """REML fit of day-zero biomass on the factorial design with a random intercept per site and reactor.
 
     Aliased design columns (empty treatment cells) are found by a sweep of the
-    pooled cross-products and left out of the mixed model.
+    pooled cross-products, which come from per-cell statistics, and left out
+    of the mixed model; the per-reactor aggregation then carries only the
+    random-effect moments.
     """
     readings = load_readings(spark, source).where(F.col("time") == 0)
     design = factorial_design()
     order = ["intercept", "sand_gws", "sand_rws", "water_agw", "water_arw", "water_rw"]
     order += list(linear.interaction_columns(sand_columns(), water_columns())) + ["year_2015"]
     design = {k: design[k] for k in order}
-    gm_all = mixed.group_moments(readings, ["site_id", "reactor_number"], "biomass", design, ["intercept"])
-    _, kept, _ = linear.sweep(gm_all.cc, range(len(order)))
-    keep = [order[i] for i in sorted(kept)]
-    if len(keep) < len(order):
-        gm_all.table.unpersist()
-        gm = mixed.group_moments(readings, ["site_id", "reactor_number"], "biomass", {k: design[k] for k in keep}, ["intercept"])
-    else:
-        gm = gm_all
+    n, m = linear.design_moments(readings, design, "biomass", DESIGN_VARIABLES)
+    _, kept, _ = linear.sweep(m, range(len(order)))
+    kept = sorted(kept)
+    idx = kept + [len(order)]
+    gm = mixed.group_moments(
+        readings, ["site_id", "reactor_number"], "biomass", {order[i]: design[order[i]] for i in kept}, ["intercept"],
+        totals=(n, m[np.ix_(idx, idx)]),
+    )
     fit = mixed.fit_mixed(gm, reml=True)
     rows = [(t, e, s, tv) for t, e, s, tv, _ in fit.summary_rows()]
     rows = [("group_sd" if r[0] == "sd_intercept" else r[0],) + tuple(r[1:]) for r in rows]

@@ -154,3 +154,19 @@ def test_random_intercept_matches_dense_reml(spark):
     grid = [_dense_deviance(pdf[list(design)].to_numpy(float), pdf.biomass.to_numpy(), groups, np.ones((len(pdf), 1)), [t], True)[0]
             for t in np.linspace(0, 3, 61)]
     assert fit.criterion <= min(grid) + 1e-6
+
+
+def test_random_intercept_job_matches_dense_reml(spark):
+    rows = {r["term"]: r for r in reactor.random_intercept_job(spark, data("sf0.001")).collect()}
+    fixed = [t for t in rows if t not in ("group_sd", "residual_sd", "reml_criterion")]
+    design = {k: reactor.factorial_design()[k] for k in fixed}
+    r = reactor.load_readings(spark, data("sf0.001")).where("time = 0")
+    pdf = r.select("site_id", "reactor_number", "biomass", *[c.alias(k) for k, c in design.items()]).dropna().toPandas()
+    X, yv = pdf[fixed].to_numpy(float), pdf.biomass.to_numpy()
+    groups = (pdf.site_id.astype(str) + "_" + pdf.reactor_number.astype(str)).to_numpy()
+    theta = rows["group_sd"]["estimate"] / rows["residual_sd"]["estimate"]
+    dev, beta = _dense_deviance(X, yv, groups, np.ones((len(pdf), 1)), [theta], True)
+    assert rows["reml_criterion"]["estimate"] == pytest.approx(dev, rel=1e-9)
+    np.testing.assert_allclose([rows[t]["estimate"] for t in fixed], beta, rtol=1e-7, atol=1e-9)
+    grid = [_dense_deviance(X, yv, groups, np.ones((len(pdf), 1)), [t], True)[0] for t in np.linspace(0, 3, 31)]
+    assert dev <= min(grid) + 1e-6
