@@ -303,7 +303,7 @@ def fit_by_time(readings: DataFrame) -> DataFrame:
             F.struct(F.lit("respiration").alias("response"), F.col("respiration").alias("y")),
         )),
     )
-    return linear.fit_linear_by(long, design, "y", ["site_id", "time", "response"])
+    return linear.fit_linear_by_cells(long, design, "y", ["site_id", "time", "response"], ["sand", "water", "year"])
 
 
 def fit_by_time_job(spark: SparkSession, source: str) -> DataFrame:

@@ -170,3 +170,21 @@ def test_random_intercept_job_matches_dense_reml(spark):
     np.testing.assert_allclose([rows[t]["estimate"] for t in fixed], beta, rtol=1e-7, atol=1e-9)
     grid = [_dense_deviance(X, yv, groups, np.ones((len(pdf), 1)), [t], True)[0] for t in np.linspace(0, 3, 31)]
     assert dev <= min(grid) + 1e-6
+
+
+def test_per_group_fits_from_cells_equal_row_fits(spark):
+    readings = reactor.load_readings(spark, data("odd"))
+    design = {k: reactor.factorial_design()[k] for k in
+              ["intercept", "sand_gws", "sand_rws", "water_agw", "water_arw", "water_rw",
+               *linear.interaction_columns(reactor.sand_columns(), reactor.water_columns()), "year_2015"]}
+    long = readings.select("site_id", "time", "sand", "water", "year", F.col("biomass").alias("y"))
+    by = ["site_id", "time"]
+    cells = linear.fit_linear_by_cells(long, design, "y", by, ["sand", "water", "year"]).toPandas()
+    rows = linear.fit_linear_by(long, design, "y", by).toPandas()
+    assert len(cells) == len(rows)
+    merged = cells.merge(rows, on=by + ["term"], suffixes=("_c", "_r"))
+    assert len(merged) == len(rows)
+    for col in ["estimate", "std_error", "p_t", "sigma", "r_squared"]:
+        a, b = merged[f"{col}_c"].astype(float), merged[f"{col}_r"].astype(float)
+        assert (a.isna() == b.isna()).all()
+        np.testing.assert_allclose(a[a.notna()], b[b.notna()], rtol=1e-8, atol=1e-12)
