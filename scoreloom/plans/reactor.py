@@ -277,10 +277,8 @@ def cell_counts_job(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"),
         F.count("biomass").alias("n_biomass"),
     )
-    years = load_readings(spark, source).select("year").distinct()
-    spark_ = r.sparkSession
-    cells = spark_.createDataFrame([(s, w) for s in SAND_LEVELS for w in WATER_LEVELS], "sand string, water string")
-    grid = years.crossJoin(F.broadcast(cells))
+    cells = F.array(*[F.struct(F.lit(sd).alias("sand"), F.lit(w).alias("water")) for sd in SAND_LEVELS for w in WATER_LEVELS])
+    grid = load_readings(spark, source).select("year").distinct().select("year", F.inline(cells))
     out = grid.join(counts, ["year", "sand", "water"], "left")
     return out.select(
         "year", "sand", "water",
