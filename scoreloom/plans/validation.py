@@ -103,8 +103,12 @@ def segment_summaries(
     )
     found = segs.select("score_segment_skey").limit(SEGMENT_KEYS + 1).collect()
     if len(found) <= SEGMENT_KEYS:
+        # The same bounded collect proves the dimension small enough to broadcast.
         fact = fact.where(F.col("score_segment_skey").isin([r[0] for r in found if r[0] is not None]))
-    facts = fact.drop("campaign_group").join(bounded_broadcast(segs, SEGMENT_ROWS), "score_segment_skey", "inner")
+        dims = F.broadcast(segs)
+    else:
+        dims = bounded_broadcast(segs, SEGMENT_ROWS)
+    facts = fact.drop("campaign_group").join(dims, "score_segment_skey", "inner")
     facts = materialize(facts)
     pairs = facts.groupBy("individual_original_skey", "organization_skey", *keys).agg(F.count(F.lit(1)).alias("w"))
     people = extract.where(F.col("campaign_group").isin(list(campaigns))).select(
