@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreloom.operators import describe, linear, mixed
-from scoreloom.operators.execution import bounded_broadcast, materialize
 from scoreloom.operators.reshape import pivot_times
 from scoreloom.sources.tables import load_table, read_with_schema
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.change import change_flag, relative_change, size_flag
 from scoreloom.operators.execution import bounded_broadcast, materialize
-from scoreloom.operators.profile import Metric, Source, profile, stack_metrics, truncated
+from scoreloom.operators.profile import Metric, Source, profile, stack_metrics
 from scoreloom.sources.sinks import append_table, create_if_absent
 from scoreloom.sources.tables import load_table
 

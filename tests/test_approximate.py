@@ -1,7 +1,6 @@
 """Approximate variants stay within their stated error."""
 
 import numpy as np
-import pytest
 
 from conftest import data
 from scoreloom.plans import scoring, validation

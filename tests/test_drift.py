@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.operators.quantiles import grouped_quantiles
-from scoreloom.plans.validation import EXTRACT_METRICS, FACT_METRICS, SUMMARY_COLUMNS, drift_report, truncated
+from scoreloom.operators.profile import truncated
+from scoreloom.plans.validation import EXTRACT_METRICS, FACT_METRICS, SUMMARY_COLUMNS, drift_report
 
 
 def _summary(spark, code, counts, campaign, aqm=100):
