@@ -62,16 +62,20 @@ def _counts_means(src: Source, by: list[str]) -> DataFrame:
     return src.rows.groupBy(*by).agg(*aggs)
 
 
-def _long(src: Source, by: list[str], exact: bool) -> DataFrame:
+def _long(src: Source, by: list[str]) -> DataFrame:
     w = F.col(src.weight).cast("long") if src.weight else F.lit(1).cast("long")
     structs = [
         F.struct(F.lit(m.suffix).alias("metric"), truncated(m.column, m.scale).cast("double").alias("value"), w.alias("w"))
         for m in src.metrics
     ]
-    long = src.rows.select(*by, F.inline(F.array(*structs)))
-    if not exact and src.weight:
-        long = long.select(*by, "metric", "value", F.explode(F.array_repeat(F.lit(1).cast("long"), F.col("w").cast("int"))).alias("w"))
-    return long
+    return src.rows.select(*by, F.inline(F.array(*structs)))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame | None:
+    out = None
+    for f in frames:
+        out = f if out is None else out.unionByName(f)
+    return out
 
 
 def profile(sources: Sequence[Source], by: list[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
@@ -79,18 +83,22 @@ def profile(sources: Sequence[Source], by: list[str], exact: bool = True, accura
 
     Columns: ``by``, each source's carried columns, then ``n_<suffix>``,
     ``avg_<suffix>`` and ``median_<suffix>`` per metric.  Groups missing from
-    any source are dropped (inner joins).  Approximate medians have rank error
-    at most ``n / accuracy`` per group.
+    any source are dropped (inner joins).  With ``exact=False`` unweighted
+    metrics use a mergeable sketch (rank error at most ``n / accuracy`` per
+    group); weighted ones keep the bounded exact computation, which is within
+    that error by definition and needs no expansion of the weights.
     """
     parts = [_counts_means(s, by) for s in sources]
-    long = _long(sources[0], by, exact)
-    for s in sources[1:]:
-        long = long.unionByName(_long(s, by, exact))
     keys = by + ["metric"]
-    if exact:
-        med = grouped_quantiles(long, keys, "value", [0.5], weight="w", names=["median"])
-    else:
-        med = approx_grouped_quantiles(long, keys, "value", [0.5], names=["median"], accuracy=accuracy)
+    sketched = [] if exact else [_long(s, by) for s in sources if not s.weight]
+    ranked = [_long(s, by) for s in sources if exact or s.weight]
+    medians = []
+    if ranked:
+        medians.append(grouped_quantiles(_union(ranked), keys, "value", [0.5], weight="w", names=["median"]))
+    if sketched:
+        approx = approx_grouped_quantiles(_union(sketched), keys, "value", [0.5], names=["median"], accuracy=accuracy)
+        medians.append(approx.select(*keys, "n", "median"))
+    med = _union(medians)
     metrics = [m for s in sources for m in s.metrics]
     wide = med.groupBy(*by).agg(*[
         F.max(F.when(F.col("metric") == F.lit(m.suffix), F.col("median") / F.lit(float(m.scale or 1)))).alias(f"median_{m.suffix}")
