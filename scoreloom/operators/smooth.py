@@ -97,10 +97,15 @@ def smooth_curve(df: DataFrame, by: list[str], x: str, y: str, span: float = 0.7
                             continue
                         dk, ck = d[m], cs[m]
                         b = np.zeros(len(dk), dtype=np.int64) if hi <= lo else np.minimum(((dk - lo) / (hi - lo) * BINS).astype(np.int64), BINS - 1)
-                        frame = pd.DataFrame({"_bin": b, "_w": ck, "_d": dk}).groupby("_bin").agg(
-                            _w=("_w", "sum"), _dmin=("_d", "min"), _dmax=("_d", "max")).reset_index()
-                        frame["_k"] = k
-                        out.append(frame)
+                        w = np.bincount(b, weights=ck, minlength=BINS)
+                        dmin = np.full(BINS, np.inf)
+                        dmax = np.full(BINS, -np.inf)
+                        np.minimum.at(dmin, b, dk)
+                        np.maximum.at(dmax, b, dk)
+                        used = np.flatnonzero(w > 0)
+                        out.append(pd.DataFrame({
+                            "_bin": used, "_w": w[used], "_dmin": dmin[used], "_dmax": dmax[used], "_k": k,
+                        }))
                     if out:
                         res = pd.concat(out, ignore_index=True)
                         for c, v in zip(by, key):
@@ -112,14 +117,13 @@ def smooth_curve(df: DataFrame, by: list[str], x: str, y: str, span: float = 0.7
         hist = stats.mapInPandas(histograms, hist_schema).groupBy(*by, "_k", "_bin").agg(
             F.sum("_w").alias("_w"), F.min("_dmin").alias("_dmin"), F.max("_dmax").alias("_dmax"))
         run = Window.partitionBy(*by, "_k").orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        bins = hist.withColumn("_cum", F.sum("_w").over(run)).collect()
-        chosen: dict = {}
-        for r in bins:
-            st = state[_key(r, by)]
-            k = r["_k"]
-            target = st["q"] - st["below"][k]
-            if r["_cum"] - r["_w"] < target <= r["_cum"]:
-                chosen[(_key(r, by), k)] = r
+        targets = stats.sparkSession.createDataFrame(
+            [key + (int(k), float(st["q"] - st["below"][k])) for key, st in state.items() for k in np.flatnonzero(~st["done"])],
+            T.StructType(key_fields + [T.StructField("_k", T.IntegerType()), T.StructField("_target", T.DoubleType())]),
+        )
+        picked = join_on_keys(hist.withColumn("_cum", F.sum("_w").over(run)), bounded_broadcast(targets, 10_000_000), by + ["_k"])
+        picked = picked.where((F.col("_cum") - F.col("_w") < F.col("_target")) & (F.col("_target") <= F.col("_cum")))
+        chosen = {(_key(r, by), r["_k"]): r for r in picked.collect()}
         for (key, k), r in chosen.items():
             st = state[key]
             st["below"][k] += r["_cum"] - r["_w"]
