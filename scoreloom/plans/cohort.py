@@ -8,6 +8,8 @@ mixed models with a correlated random intercept and age slope per subject.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,19 +206,33 @@ ANOVA_SCHEMA = (
 )
 
 
+def nested_ml_fits(table: DataFrame, measure: str, small: list[str], extra: list[str]) -> tuple[mixed.MixedFit, mixed.MixedFit]:
+    """ML fits of a model and of the model with ``extra`` columns, on the same rows.
+
+    The per-subject moments are aggregated once for the larger model; the
+    smaller model's are a selection of them.  Extra columns that are zero on
+    every row are left out.  The two fits run side by side.
+    """
+    gm = mixed.group_moments(table, ["reggieid"], measure, _fixed(small + extra), ["intercept", "age"])
+    kept = [t for i, t in enumerate(small + extra) if t in small or gm.cc[i, i] != 0]
+    large_gm = gm if len(kept) == len(small + extra) else mixed.subset_moments(gm, kept)
+    small_gm = mixed.subset_moments(gm, small)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fits = list(pool.map(lambda g: mixed.fit_mixed(g, reml=False), (small_gm, large_gm)))
+    return fits[0], fits[1]
+
+
 def anisotropy_anova_job(spark: SparkSession, source: str) -> DataFrame:
     """Does education change the age slope of anisotropy?  Likelihood-ratio test of nested ML fits."""
     table = materialize(visit_table(load_cohort(spark, source), "fa_fx"))
-    small = slope_model(table, "fa_fx", ANISOTROPY_TERMS, reml=False)
-    large = slope_model(table, "fa_fx", ANISOTROPY_TERMS + ["age_x_totalyearseducation"], reml=False)
+    small, large = nested_ml_fits(table, "fa_fx", ANISOTROPY_TERMS, ["age_x_totalyearseducation"])
     return spark.createDataFrame(mixed.compare_fits(small, large), ANOVA_SCHEMA)
 
 
 def family_history_anova_job(spark: SparkSession, source: str) -> DataFrame:
     """Does family history shift diffusivity level and slope beyond amyloid change?  ML likelihood-ratio test."""
     table = materialize(visit_table(load_cohort(spark, source), "md_cgh_l"))
-    small = slope_model(table, "md_cgh_l", DIFFUSIVITY_TERMS, reml=False)
-    large = slope_model(table, "md_cgh_l", DIFFUSIVITY_TERMS + ["familyhistory_1", "age_x_familyhistory_1"], reml=False)
+    small, large = nested_ml_fits(table, "md_cgh_l", DIFFUSIVITY_TERMS, ["familyhistory_1", "age_x_familyhistory_1"])
     return spark.createDataFrame(mixed.compare_fits(small, large), ANOVA_SCHEMA)
 
 

@@ -188,3 +188,14 @@ def test_per_group_fits_from_cells_equal_row_fits(spark):
         a, b = merged[f"{col}_c"].astype(float), merged[f"{col}_r"].astype(float)
         assert (a.isna() == b.isna()).all()
         np.testing.assert_allclose(a[a.notna()], b[b.notna()], rtol=1e-8, atol=1e-12)
+
+
+def test_nested_fits_from_shared_moments_equal_separate_fits(spark):
+    table = cohort.visit_table(cohort.load_cohort(spark, data("sf0.001")), "md_cgh_l")
+    extra = ["familyhistory_1", "age_x_familyhistory_1"]
+    small, large = cohort.nested_ml_fits(table, "md_cgh_l", cohort.DIFFUSIVITY_TERMS, extra)
+    alone_small = cohort.slope_model(table, "md_cgh_l", cohort.DIFFUSIVITY_TERMS, reml=False)
+    alone_large = cohort.slope_model(table, "md_cgh_l", cohort.DIFFUSIVITY_TERMS + extra, reml=False)
+    assert small.criterion == pytest.approx(alone_small.criterion, rel=1e-9)
+    assert large.criterion == pytest.approx(alone_large.criterion, rel=1e-9)
+    np.testing.assert_allclose(large.beta, alone_large.beta, rtol=1e-6, atol=1e-10)
