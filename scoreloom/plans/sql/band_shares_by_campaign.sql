@@ -1,0 +1,9 @@
+WITH campaigns AS (SELECT DISTINCT score_model_skey, campaign_group FROM score_models),
+bands AS (
+  SELECT m.campaign_group, f.pentile_number, count(*) AS n_contacts, avg(f.present_value_future_profit) AS avg_pvfp
+  FROM score_fact f JOIN campaigns m ON f.score_model_skey = m.score_model_skey
+  GROUP BY m.campaign_group, f.pentile_number
+)
+SELECT CAST(campaign_group AS INTEGER) AS campaign_group, pentile_number, n_contacts,
+       n_contacts / sum(n_contacts) OVER (PARTITION BY campaign_group) AS share, avg_pvfp
+FROM bands

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.change import change_flag, relative_change, size_flag
@@ -279,3 +279,30 @@ def fact_rerun_check(fact: DataFrame) -> DataFrame:
 def fact_rerun_check_job(spark: SparkSession, source: str) -> DataFrame:
     """Scoring runs appended more than once to the fact table."""
     return fact_rerun_check(load_table(spark, source, "score_fact"))
+
+
+def profit_band_balance(fact: DataFrame, models: DataFrame) -> DataFrame:
+    """Contacts, share of the campaign and mean net profit per campaign and profit band.
+
+    A fact row's campaign comes from its score model key.  Bands of one run
+    should hold about a twentieth of its contacts each; repeated appends or
+    shifted cut points show up as uneven shares.  Rows without a band form
+    their own group.
+    """
+    camp = models.select("score_model_skey", "campaign_group").distinct()
+    rows = fact.select("score_model_skey", "pentile_number", "present_value_future_profit").join(
+        bounded_broadcast(camp, SEGMENT_ROWS), "score_model_skey", "inner"
+    )
+    bands = rows.groupBy("campaign_group", "pentile_number").agg(
+        F.count(F.lit(1)).alias("n_contacts"), F.avg("present_value_future_profit").alias("avg_pvfp")
+    )
+    total = F.sum("n_contacts").over(Window.partitionBy("campaign_group"))
+    return bands.select(
+        F.col("campaign_group").cast("int").alias("campaign_group"), "pentile_number", "n_contacts",
+        (F.col("n_contacts") / total).alias("share"), "avg_pvfp",
+    )
+
+
+def profit_band_balance_job(spark: SparkSession, source: str) -> DataFrame:
+    """Band balance of every campaign in the stored facts."""
+    return profit_band_balance(load_table(spark, source, "score_fact"), load_table(spark, source, "score_models"))
