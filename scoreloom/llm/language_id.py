@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from .texts import bounded_sample, held_out, sliced, strings
+from .texts import Numbered, bounded_sample, held_out, sliced, strings
 
 WORDS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
@@ -144,13 +144,10 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", pen
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, "und"], object)
         for batch in sliced(batches, at):
-            seen: dict[str, int] = {}
+            seen = Numbered()
             ids, lengths = [], np.zeros(batch.num_rows, np.int64)
             for i, t in enumerate(strings(batch.column(at))):
                 words = WORDS.findall(t.lower()) if len(model.languages) else []
-                for w in words:
-                    if w not in seen:
-                        seen[w] = len(seen)
                 ids.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
                 lengths[i] = len(words)
             pred, score = np.full(len(lengths), len(names) - 1), np.zeros(len(lengths))

@@ -59,3 +59,11 @@ def bounded_sample(df: DataFrame, max_rows: int, key: str) -> DataFrame:
 def held_out(key: str) -> Column:
     """True for the quarter of the rows that models never learn from."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
+
+
+class Numbered(dict):
+    """Numbers new keys in the order they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
