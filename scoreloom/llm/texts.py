@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -9,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.execution import checkpoint_dir
+
 #: Text bytes handled at once inside a task; a longer single text is handled alone.
 SLICE_BYTES = 8 << 20
 
@@ -61,6 +64,13 @@ def held_out(key: str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder; a new temporary one is set only if there is none."""
+    if not checkpoint_dir(df):
+        df.sparkSession.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return df.checkpoint()
+
+
 class Numbered(dict):
     """Numbers new keys in the order they are first looked up."""
 
