@@ -258,10 +258,12 @@ def decode(encoded: DataFrame, vocabulary: Pieces, ids: str = "piece_ids", text:
     return encoded.mapInArrow(compute, schema)
 
 
-def encoded_documents_job(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
-    """Piece ids of every document, and the text they decode to.
+def default_vocabulary(folder: str | None = None) -> Pieces:
+    """The vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Pieces.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
-    ``tokenizers`` is the folder of the model file; by default TOKENIZER_DIR.
-    """
-    vocabulary = Pieces.load(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL_FILE))
+
+def encoded_documents_job(spark: SparkSession, source: str) -> DataFrame:
+    """Piece ids of every document, and the text they decode to."""
+    vocabulary = default_vocabulary()
     return decode(encode(load_table(spark, source, "documents").select("doc_id", "text"), vocabulary).drop("text"), vocabulary)

@@ -141,12 +141,13 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]
     return list(zip(present.tolist(), np.split(order, first[1:])))
 
 
-def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", pack_bytes: int = PACK_BYTES) -> DataFrame:
+def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", pack_bytes: int = PACK_BYTES, characters: bool = False) -> DataFrame:
     """Add ``kept`` (the remaining bytes) and ``n_spans`` (removed runs) to every row; columns of these names are replaced.
 
     ``id`` is a whole number.  Null texts count as empty.  Rows with the same id
     take nothing from each other, and a row without an id neither loses bytes nor
-    makes others lose any.
+    makes others lose any.  With ``characters``, a character goes as a whole if any
+    of its bytes does, so that ``kept`` stays readable text.
     """
     documents = documents.drop("kept", "n_spans", "_pack")
     spark = documents.sparkSession
@@ -220,6 +221,11 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
         lost[offsets[owner] + start] += 1
         lost[offsets[owner] + end] -= 1
         stays = np.cumsum(lost[:-1], dtype=np.int8) == 0
+        if characters and len(data):
+            character = np.cumsum((data & 0xC0) != 0x80)
+            broken = np.zeros(character[-1] + 1, bool)
+            broken[character[~stays]] = True
+            stays = ~broken[character]
         kept = np.append(0, np.cumsum(stays))[offsets]
         values = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(kept.astype(np.int64)), pa.py_buffer(data[stays])]).cast(pa.binary())
         return table.drop_columns("_pack").append_column("kept", values).append_column("n_spans", pa.array(np.bincount(owner, minlength=len(offsets) - 1).astype(np.int64)))

@@ -19,6 +19,8 @@ from .texts import uniform
 BLANKS = r"[\x20\x09-\x0D]"
 #: Rows on which costs and rejections are measured, about.
 SAMPLE_ROWS = 2_000
+#: Recurring windows of a text up to which each window is looked up among them.
+LOOKUPS = 64
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -29,13 +31,23 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words in windows of three that occur twice or more, each word once."""
 
-    def covered(hashes: Column) -> Column:
-        # equal windows lie side by side once sorted; their places, in order, then tell what they cover
-        marked = lambda s: F.array_sort(F.filter(
-            F.transform(s, lambda x, k: F.when((F.get(s, k - 1)["h"] == x["h"]) | (F.get(s, k + 1)["h"] == x["h"]), x["k"])), lambda p: p.isNotNull()))
-        reach = lambda p: F.aggregate(F.transform(p, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(p, k + 1) - x, F.lit(3)))), F.lit(0), lambda a, b: a + b)
+    # places of the windows that recur, in order: looked up among the recurring hashes, or by sorting if those are many
+    def by_lookup(hashes: Column, twice: Column) -> Column:
+        return F.filter(F.transform(hashes, lambda h, k: F.when(F.array_contains(twice, h), k)), lambda k: k.isNotNull())
+
+    def by_sorting(hashes: Column) -> Column:
         placed = F.sort_array(F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_let(placed, lambda s: _let(marked(s), reach)))
+        beside = lambda s: F.transform(s, lambda x, k: F.when((F.get(s, k - 1)["h"] == x["h"]) | (F.get(s, k + 1)["h"] == x["h"]), x["k"]))
+        return F.array_sort(F.filter(_let(placed, beside), lambda k: k.isNotNull()))
+
+    def reach(places: Column) -> Column:
+        new = F.transform(places, lambda p, k: F.least(F.lit(3), F.coalesce(F.get(places, k + 1) - p, F.lit(3))))
+        return F.aggregate(new, F.lit(0), lambda a, b: a + b)
+
+    def covered(hashes: Column) -> Column:
+        recurring = lambda s: F.array_distinct(F.filter(s, lambda h, k: h == F.get(s, k + 1)))
+        places = _let(_let(F.sort_array(hashes), recurring), lambda twice: F.when(F.size(twice) <= LOOKUPS, by_lookup(hashes, twice)).otherwise(by_sorting(hashes)))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_let(places, reach))
 
     windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda w, k: F.xxhash64(w, F.get(words, k + 1), F.get(words, k + 2)))
     return _let(windows, covered)
@@ -44,8 +56,7 @@ def _repeated_words(words: Column) -> Column:
 def measures(text: Column) -> Column:
     """Word, symbol and repetition counts of a text, as a struct of longs; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    bare = F.regexp_replace(text, f"{BLANKS}+", " ")
-    words = F.filter(F.split(bare, " "), lambda w: w != "")
+    words = F.array_remove(F.split(text, BLANKS), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counts = _let(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
