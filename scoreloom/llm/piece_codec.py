@@ -32,7 +32,9 @@ from .texts import Numbered, sliced, strings
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Distinct words whose pieces a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+#: Text bytes encoded at once; their graph takes about a hundred times as much memory.
+GRAPH_BYTES = 2 << 20
 NONE = np.iinfo(np.int64).max
 
 
@@ -224,19 +226,21 @@ def decode_ids(column: pa.Array, vocabulary: Pieces) -> pa.Array:
     return pa.array([data[a:b].decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ") for a, b in zip(cuts, cuts[1:])], pa.string())
 
 
-def encode(documents: DataFrame, vocabulary: Pieces, text: str = "text", ids: str = "piece_ids") -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Pieces, text: str = "text", ids: str = "piece_ids", decoded: str | None = None) -> DataFrame:
     """Add the column ``ids`` with the pieces of ``text``; a column of that name is replaced.
 
-    Null and empty texts have no pieces.
+    Null and empty texts have no pieces.  With ``decoded``, a column of that name
+    gets the text that the pieces spell, from the same pass over the rows.
     """
-    documents = documents.drop(ids)
+    documents = documents.drop(ids, *filter(None, [decoded]))
     at = documents.columns.index(text)
-    schema = StructType([*documents.schema.fields, StructField(ids, ArrayType(IntegerType()))])
+    schema = StructType([*documents.schema.fields, StructField(ids, ArrayType(IntegerType())), *(StructField(c, StringType()) for c in (decoded,) if c)])
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for batch in sliced(batches, at):
-            yield pa.RecordBatch.from_arrays([*batch.columns, encoder.encode(strings(batch.column(at)))], schema.names)
+        for batch in sliced(batches, at, GRAPH_BYTES):
+            found = encoder.encode(strings(batch.column(at)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found, *([decode_ids(found, vocabulary)] if decoded else [])], schema.names)
 
     return documents.mapInArrow(compute, schema)
 
@@ -265,5 +269,4 @@ def default_vocabulary(folder: str | None = None) -> Pieces:
 
 def encoded_documents_job(spark: SparkSession, source: str) -> DataFrame:
     """Piece ids of every document, and the text they decode to."""
-    vocabulary = default_vocabulary()
-    return decode(encode(load_table(spark, source, "documents").select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
+    return encode(load_table(spark, source, "documents").select("doc_id", "text"), default_vocabulary(), decoded="decoded").drop("text")
