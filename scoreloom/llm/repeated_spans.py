@@ -34,8 +34,8 @@ ANCHOR = 16
 STARTS = LENGTH - ANCHOR + 1
 WIDTH = STARTS - 1 + LENGTH
 #: Text bytes of a pack, and of the part of it whose anchors are found at once.
-PACK_BYTES = 16 << 20
-PART_BYTES = 2 << 20
+PACK_BYTES = 6 << 20
+PART_BYTES = 1 << 20
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9))
 
 
@@ -217,16 +217,17 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
         data, offsets = utf8(table[text].combine_chunks() if table.num_rows else pa.array([], pa.string()))
         spans = np.frombuffer(b"".join(found["spans"].to_pylist()), SPAN)
         owner, start, end = _merged(*(spans[c].astype(np.int64) for c in ("text", "start", "end")))
+        count = np.int32 if len(data) < 1 << 31 else np.int64
         lost = np.zeros(len(data) + 1, np.int8)
         lost[offsets[owner] + start] += 1
         lost[offsets[owner] + end] -= 1
         stays = np.cumsum(lost[:-1], dtype=np.int8) == 0
         if characters and len(data):
-            character = np.cumsum((data & 0xC0) != 0x80)
+            character = np.cumsum((data & 0xC0) != 0x80, dtype=count)
             broken = np.zeros(character[-1] + 1, bool)
             broken[character[~stays]] = True
             stays = ~broken[character]
-        kept = np.append(0, np.cumsum(stays))[offsets]
+        kept = np.append(count(0), np.cumsum(stays, dtype=count))[offsets]
         values = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(kept.astype(np.int64)), pa.py_buffer(data[stays])]).cast(pa.binary())
         return table.drop_columns("_pack").append_column("kept", values).append_column("n_spans", pa.array(np.bincount(owner, minlength=len(offsets) - 1).astype(np.int64)))
 
