@@ -13,11 +13,17 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from scoreloom.plans import cycle, scoring, validation
 
 
+def saved_models(args: argparse.Namespace) -> tuple[PipelineModel, PipelineModel]:
+    """The response and amount models; facts are never written without them."""
+    return PipelineModel.load(args.response_model), PipelineModel.load(args.amount_model)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="scoreloom")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -26,6 +32,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("source_db")
         p.add_argument("target_db")
         p.add_argument("campaign", type=int)
+        if name != "summary":
+            p.add_argument("--response-model", required=True, help="folder of the saved pipeline that predicts the response")
+            p.add_argument("--amount-model", required=True, help="folder of the saved pipeline that predicts the premium")
     p = sub.add_parser("compare")
     p.add_argument("target_db")
     p.add_argument("new_table")
@@ -36,18 +45,20 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("target_db")
     p.add_argument("new_campaign", type=int)
     p.add_argument("old_campaign", type=int)
+    p.add_argument("--response-model", required=True)
+    p.add_argument("--amount-model", required=True)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
     if args.job == "score-noncontributory":
-        scoring.run_scoring_job(spark, args.source_db, args.target_db, args.campaign, scoring.NONCONTRIBUTORY)
+        scoring.run_scoring_job(spark, args.source_db, args.target_db, args.campaign, scoring.NONCONTRIBUTORY, *saved_models(args))
     elif args.job == "score-prospective":
-        scoring.run_scoring_job(spark, args.source_db, args.target_db, args.campaign, scoring.PROSPECTIVE)
+        scoring.run_scoring_job(spark, args.source_db, args.target_db, args.campaign, scoring.PROSPECTIVE, *saved_models(args))
     elif args.job == "summary":
         validation.run_summary_job(spark, args.source_db, args.target_db, args.campaign)
     elif args.job == "compare":
         validation.run_compare_job(spark, args.target_db, args.new_table, args.old_table, args.campaign)
     else:
-        cycle.run_validation_cycle(spark, args.source_db, args.target_db, args.new_campaign, args.old_campaign)
+        cycle.run_validation_cycle(spark, args.source_db, args.target_db, args.new_campaign, args.old_campaign, *saved_models(args))
 
 
 if __name__ == "__main__":

@@ -135,23 +135,23 @@ def density_curve(df: DataFrame, by: list[str], value: str, points: int = 512) -
     schema = _grid_sums_schema(by_fields)
 
     def partial_sums(batches):
+        totals: dict[tuple, np.ndarray] = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
-            for key, g in groups:
+            for key, g in (pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]):
                 lo_x, hi_x, h = g["lo_x"].iloc[0], g["hi_x"].iloc[0], g["h"].iloc[0]
                 grid = lo_x + np.arange(points) * (hi_x - lo_x) / (points - 1)
                 vals = g["_v"].to_numpy()
-                total = np.zeros(points)
+                key = tuple(None if pd.isna(k) else k for k in (key if isinstance(key, tuple) else (key,)))
+                total = totals.setdefault(key, np.zeros(points))
                 for start in range(0, len(vals), 2048):
                     u = (grid[None, :] - vals[start:start + 2048, None]) / h
                     total += np.exp(-0.5 * u * u).sum(axis=0)
-                key = key if isinstance(key, tuple) else (key,)
-                out = {c: [k] * points for c, k in zip(by, key)}
-                out["point"] = np.arange(1, points + 1, dtype=np.int32)
-                out["partial"] = total
-                yield pd.DataFrame(out)
+        # one grid per group leaves the task, however many batches it read
+        for key, total in totals.items():
+            out = {c: [k] * points for c, k in zip(by, key)}
+            yield pd.DataFrame(out | {"point": np.arange(1, points + 1, dtype=np.int32), "partial": total})
 
     sums = rows.mapInPandas(partial_sums, schema).groupBy(*by, "point").agg(F.sum("partial").alias("s"))
     grid = join_on_keys(sums, params, by)

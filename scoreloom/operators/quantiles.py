@@ -132,6 +132,12 @@ def _finish(agg: DataFrame, keys: list[str], probs: list[Fraction], names: list[
     return agg.select(*out)
 
 
+def _finite(v: F.Column) -> F.Column:
+    """A finite number in the same order: infinities and NaN, which sorts last, become far ends."""
+    far = 1e307
+    return F.when(F.isnan(v), 4 * far).when(v > far, 2 * far).when(v < -far, -2 * far).otherwise(v)
+
+
 def _in_brackets(compressed: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``compressed`` inside any open bracket of their group, tagged with the target index."""
     arrays = state.groupBy(*keys).agg(
@@ -170,8 +176,9 @@ def _bracketed(
             break
         wide = state.where(open_ & (F.col("_lo") < F.col("_hi")))
         rows = _in_brackets(compressed, wide, keys)
-        span = F.col("_hi") - F.col("_lo")
-        bin_ = F.least(F.floor((F.col("_v") - F.col("_lo")) / span * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
+        low, high = _finite(F.col("_lo")), _finite(F.col("_hi"))
+        share = F.when(high > low, (_finite(F.col("_v")) - low) / (high - low)).otherwise(0.0)
+        bin_ = F.least(F.floor(share * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
         hist = rows.groupBy(*keys, "_t", bin_.alias("_bin")).agg(
             F.sum("_w").alias("_bw"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"), F.count(F.lit(1)).alias("_bsize")
         )
@@ -192,6 +199,8 @@ def _bracketed(
         new_state.count()
         state.unpersist()
         state = new_state
+    else:
+        raise ValueError("quantile brackets could not be narrowed")
     rows = _in_brackets(compressed, state, keys)
     local = rows.groupBy(*keys, "_t", "_v").agg(F.sum("_w").alias("_w"))
     part = Window.partitionBy(*keys, "_t")

@@ -83,12 +83,12 @@ def smooth_curve(df: DataFrame, by: list[str], x: str, y: str, span: float = 0.7
         snapshot = {k: {f: v[f] for f in ("grid", "lo", "hi", "done")} for k, v in state.items()}
 
         def histograms(batches, snapshot=snapshot):
+            sums: dict[tuple, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
             for pdf in batches:
                 for key, g in (pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]):
-                    key = key if isinstance(key, tuple) else (key,)
+                    key = _plain_key(key)
                     st = snapshot[key]
                     xs, cs = g["_x"].to_numpy(), g["_c"].to_numpy()
-                    out = []
                     for k in np.flatnonzero(~st["done"]):
                         d = np.abs(xs - st["grid"][k])
                         lo, hi = st["lo"][k], st["hi"][k]
@@ -97,22 +97,17 @@ def smooth_curve(df: DataFrame, by: list[str], x: str, y: str, span: float = 0.7
                             continue
                         dk, ck = d[m], cs[m]
                         b = np.zeros(len(dk), dtype=np.int64) if hi <= lo else np.minimum(((dk - lo) / (hi - lo) * BINS).astype(np.int64), BINS - 1)
-                        w = np.bincount(b, weights=ck, minlength=BINS)
-                        dmin = np.full(BINS, np.inf)
-                        dmax = np.full(BINS, -np.inf)
+                        if (key, k) not in sums:
+                            sums[key, k] = np.zeros(BINS), np.full(BINS, np.inf), np.full(BINS, -np.inf)
+                        w, dmin, dmax = sums[key, k]
+                        w += np.bincount(b, weights=ck, minlength=BINS)
                         np.minimum.at(dmin, b, dk)
                         np.maximum.at(dmax, b, dk)
-                        used = np.flatnonzero(w > 0)
-                        out.append(pd.DataFrame({
-                            "_bin": used, "_w": w[used], "_dmin": dmin[used], "_dmax": dmax[used], "_k": k,
-                        }))
-                    if out:
-                        res = pd.concat(out, ignore_index=True)
-                        for c, v in zip(by, key):
-                            res[c] = v
-                        res["_bin"] = res["_bin"].astype("int32")
-                        res["_k"] = res["_k"].astype("int32")
-                        yield res[[f.name for f in hist_schema.fields]]
+            # one histogram per group and grid point leaves the task, however many batches it read
+            for (key, k), (w, dmin, dmax) in sums.items():
+                used = np.flatnonzero(w > 0)
+                res = pd.DataFrame({"_bin": used.astype(np.int32), "_w": w[used], "_dmin": dmin[used], "_dmax": dmax[used], "_k": np.int32(k)})
+                yield _with_key(res, by, key)[[f.name for f in hist_schema.fields]]
 
         hist = stats.mapInPandas(histograms, hist_schema).groupBy(*by, "_k", "_bin").agg(
             F.sum("_w").alias("_w"), F.min("_dmin").alias("_dmin"), F.max("_dmax").alias("_dmax"))
@@ -131,9 +126,20 @@ def smooth_curve(df: DataFrame, by: list[str], x: str, y: str, span: float = 0.7
             if r["_dmin"] == r["_dmax"]:
                 st["D"][k] = r["_dmin"]
                 st["done"][k] = True
+    if not all(s["done"].all() for s in state.values()):
+        raise ValueError("a neighbourhood's radius could not be narrowed to one distance; are there infinite values?")
     return _fit_at_grid(stats, by, x, state, points)
 
 
+def _plain_key(key) -> tuple:
+    """A pandas group key as a tuple in which missing values are None."""
+    return tuple(None if pd.isna(k) else k for k in (key if isinstance(key, tuple) else (key,)))
+
+
+def _with_key(rows: pd.DataFrame, by: list[str], key: tuple) -> pd.DataFrame:
+    return rows.assign(**dict(zip(by, key)))
+
+
 def _fit_at_grid(stats: DataFrame, by: list[str], x: str, state: dict, points: int) -> DataFrame:
     """Weighted moments at every grid point from task-local partial sums, then the intercept."""
     snapshot = {k: {"grid": v["grid"], "D": v["D"]} for k, v in state.items()}
@@ -142,9 +148,10 @@ def _fit_at_grid(stats: DataFrame, by: list[str], x: str, state: dict, points: i
     schema = T.StructType(key_fields + [T.StructField("point", T.IntegerType())] + [T.StructField(n, T.DoubleType()) for n in names])
 
     def moments(batches):
+        totals: dict[tuple, np.ndarray] = {}
         for pdf in batches:
             for key, g in (pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]):
-                key = key if isinstance(key, tuple) else (key,)
+                key = _plain_key(key)
                 st = snapshot[key]
                 xs, cs, sy = g["_x"].to_numpy(), g["_c"].to_numpy(), g["_sy"].to_numpy()
                 z = xs[None, :] - st["grid"][:, None]
@@ -154,14 +161,12 @@ def _fit_at_grid(stats: DataFrame, by: list[str], x: str, state: dict, points: i
                     w = np.where(u < 1, (1 - u ** 3) ** 3, 0.0)
                 w = np.nan_to_num(w)
                 wc, wy = w * cs[None, :], w * sy[None, :]
-                cols = {f"s{j}": (wc * z ** j).sum(axis=1) for j in range(5)}
-                cols.update({f"t{j}": (wy * z ** j).sum(axis=1) for j in range(3)})
-                cols["npos"] = (w > 0).sum(axis=1).astype(float)
-                res = pd.DataFrame(cols)
-                res["point"] = np.arange(1, points + 1, dtype=np.int32)
-                for c, v in zip(by, key):
-                    res[c] = v
-                yield res[[f.name for f in schema.fields]]
+                new = [(wc * z ** j).sum(axis=1) for j in range(5)] + [(wy * z ** j).sum(axis=1) for j in range(3)] + [(w > 0).sum(axis=1)]
+                totals[key] = totals.get(key, 0.0) + np.array(new, dtype=float)
+        for key, total in totals.items():
+            res = pd.DataFrame(dict(zip(names, total)))
+            res["point"] = np.arange(1, points + 1, dtype=np.int32)
+            yield _with_key(res, by, key)[[f.name for f in schema.fields]]
 
     sums = stats.mapInPandas(moments, schema).groupBy(*by, "point").agg(*[F.sum(n).alias(n) for n in names])
     grid_rows = [key + (k + 1, float(v["grid"][k]), float(v["D"][k]) if np.isfinite(v["D"][k]) else None)

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.execution import materialize
+from scoreloom.operators.inference import Model
 from scoreloom.plans.scoring import NONCONTRIBUTORY, PROSPECTIVE, ScoringTables, run_scoring_job, score_run
 from scoreloom.plans.validation import (
     SUMMARY_COLUMNS,
@@ -58,14 +59,14 @@ def campaign_validation_cycle_job(spark: SparkSession, source: str, new: int = 2
     return drift_report(*split_campaigns(segment_summaries(fact, t.segments, t.extract, [new, old]), new, old))
 
 
-def run_campaign_scoring(spark: SparkSession, source_db: str, target_db: str, campaign: int) -> DataFrame:
+def run_campaign_scoring(spark: SparkSession, source_db: str, target_db: str, campaign: int, *models: Model) -> DataFrame:
     """Score both products into ``target_db.score_fact``, then append the summary to ``target_db.sf_summary``.
 
     The summary reads the enlarged ``target_db.score_fact`` with the segments
     and extract of ``source_db``, and starts only after both appends finished.
     """
-    run_scoring_job(spark, source_db, target_db, campaign, NONCONTRIBUTORY)
-    run_scoring_job(spark, source_db, target_db, campaign, PROSPECTIVE)
+    run_scoring_job(spark, source_db, target_db, campaign, NONCONTRIBUTORY, *models)
+    run_scoring_job(spark, source_db, target_db, campaign, PROSPECTIVE, *models)
     summary = segment_summary(
         spark.table(f"{target_db}.score_fact"),
         load_table(spark, source_db, "score_segment"),
@@ -77,9 +78,9 @@ def run_campaign_scoring(spark: SparkSession, source_db: str, target_db: str, ca
     return summary
 
 
-def run_validation_cycle(spark: SparkSession, source_db: str, target_db: str, new: int, old: int) -> DataFrame:
+def run_validation_cycle(spark: SparkSession, source_db: str, target_db: str, new: int, old: int, *models: Model) -> DataFrame:
     """Score and summarize ``new``, then create ``target_db.validation_report_<new>`` against ``old`` if absent."""
-    new_summary = run_campaign_scoring(spark, source_db, target_db, new)
+    new_summary = run_campaign_scoring(spark, source_db, target_db, new, *models)
     old_summary = segment_summary(
         spark.table(f"{target_db}.score_fact"),
         load_table(spark, source_db, "score_segment"),

@@ -23,7 +23,7 @@ REFERENCE_SQL = {
     "score_noncontributory": "noncontributory_score_facts",
     "score_prospective": "prospective_score_facts",
     "fact_rerun_check": "repeated_fact_runs",
-    "profit_band_balance": "band_shares_by_campaign",
+    "profit_band_balance": "band_shares_by_run",
     "segment_summary": "segment_profile",
     "campaign_drift_report": "campaign_drift",
     "drift_report_two_sided": "campaign_drift_two_sided",

@@ -108,7 +108,8 @@ def segment_summaries(
         dims = F.broadcast(segs)
     else:
         dims = bounded_broadcast(segs, SEGMENT_ROWS)
-    facts = fact.drop("campaign_group").join(dims, "score_segment_skey", "inner")
+    needed = ["score_segment_skey", "individual_original_skey", "organization_skey", *(m.column for m in FACT_METRICS)]
+    facts = fact.select(needed).join(dims, "score_segment_skey", "inner")
     facts = materialize(facts)
     pairs = facts.groupBy("individual_original_skey", "organization_skey", *keys).agg(F.count(F.lit(1)).alias("w"))
     people = extract.where(F.col("campaign_group").isin(list(campaigns))).select(
@@ -199,13 +200,18 @@ class ValidationTables:
         )
 
 
-def run_summary_job(spark: SparkSession, source_db: str, target_db: str, campaign: int) -> DataFrame:
-    """Summarize ``campaign`` from ``source_db`` and append it to ``target_db.sf_summary``.
+def run_summary_job(spark: SparkSession, source_db: str, target_db: str, campaign: int, fact_db: str | None = None) -> DataFrame:
+    """Summarize ``campaign`` and append it to ``target_db.sf_summary``.
 
-    A rerun appends the summary again.  Returns the appended rows.
+    Facts are read from ``fact_db``, by default ``target_db``, where scoring
+    appends them; segments and extract from ``source_db``.  A campaign without
+    facts is an error.  A rerun appends the summary again.  Returns the appended rows.
     """
-    t = ValidationTables.load(spark, source_db)
-    summary = materialize(segment_summary(t.fact, t.segments, t.extract, campaign), reliable=True)
+    summary = materialize(segment_summary(
+        load_table(spark, fact_db or target_db, "score_fact"), load_table(spark, source_db, "score_segment"),
+        load_table(spark, source_db, "scoring_extract"), campaign), reliable=True)
+    if summary.isEmpty():
+        raise ValueError(f"{fact_db or target_db}.score_fact has no scored contacts of campaign {campaign}")
     append_table(summary, f"{target_db}.sf_summary", SUMMARY_COLUMNS)
     return summary
 
@@ -215,8 +221,13 @@ def run_compare_job(
 ) -> DataFrame:
     """Compare summary tables ``new`` and ``old``; create ``target_db.validation_report_<campaign>`` if absent.
 
-    An existing report table is left unchanged.  Returns the report rows.
+    Either summary must have one row per segment: a summary appended by a rerun
+    is an error.  An existing report table is left unchanged.  Returns the report rows.
     """
+    for name in (new, old):
+        repeated = spark.table(name).groupBy("gains_segment_code").count().where("count > 1").first()
+        if repeated:
+            raise ValueError(f"{name} holds {repeated['count']} rows for segment {repeated[0]}; keep one summary run")
     report = drift_report(spark.table(new), spark.table(old), **options)
     create_if_absent(report, f"{target_db}.validation_report_{campaign}")
     return report
@@ -282,27 +293,26 @@ def fact_rerun_check_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def profit_band_balance(fact: DataFrame, models: DataFrame) -> DataFrame:
-    """Contacts, share of the campaign and mean net profit per campaign and profit band.
+    """Contacts, share of the run and mean net profit per scoring run and profit band.
 
-    A fact row's campaign comes from its score model key.  Bands of one run
-    should hold about a twentieth of its contacts each; repeated appends or
-    shifted cut points show up as uneven shares.  Rows without a band form
-    their own group.
+    A run is a score model key, which also gives its campaign.  Bands of one run
+    should hold about a twentieth of its contacts each; shifted cut points show up
+    as uneven shares.  Rows without a band form their own group.
     """
     camp = models.select("score_model_skey", "campaign_group").distinct()
     rows = fact.select("score_model_skey", "pentile_number", "present_value_future_profit").join(
         bounded_broadcast(camp, SEGMENT_ROWS), "score_model_skey", "inner"
     )
-    bands = rows.groupBy("campaign_group", "pentile_number").agg(
+    bands = rows.groupBy("campaign_group", "score_model_skey", "pentile_number").agg(
         F.count(F.lit(1)).alias("n_contacts"), F.avg("present_value_future_profit").alias("avg_pvfp")
     )
-    total = F.sum("n_contacts").over(Window.partitionBy("campaign_group"))
+    total = F.sum("n_contacts").over(Window.partitionBy("score_model_skey"))
     return bands.select(
-        F.col("campaign_group").cast("int").alias("campaign_group"), "pentile_number", "n_contacts",
+        F.col("campaign_group").cast("int").alias("campaign_group"), "score_model_skey", "pentile_number", "n_contacts",
         (F.col("n_contacts") / total).alias("share"), "avg_pvfp",
     )
 
 
 def profit_band_balance_job(spark: SparkSession, source: str) -> DataFrame:
-    """Band balance of every campaign in the stored facts."""
+    """Band balance of every scoring run in the stored facts."""
     return profit_band_balance(load_table(spark, source, "score_fact"), load_table(spark, source, "score_models"))

@@ -49,10 +49,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     types; without it, types are inferred.
     """
     reader = spark.read.option("header", True).option("nullValue", "NA")
-    with open(path, "rb") as fh:
-        head = fh.read(1 << 16)
-    if b"\r" in head and b"\n" not in head:
-        reader = reader.option("lineSep", "\r")
     if schema is not None:
         return reader.schema(schema).option("enforceSchema", True).csv(path)
     return normalize_names(reader.option("inferSchema", True).csv(path))

@@ -54,8 +54,8 @@ def test_missing_model_key_fails_before_writing(spark, databases):
 
 def test_summary_and_compare(spark, databases):
     src, tgt = databases
-    run_summary_job(spark, src, tgt, 201711)
-    run_summary_job(spark, src, tgt, 201710)
+    run_summary_job(spark, src, tgt, 201711, fact_db=src)
+    run_summary_job(spark, src, tgt, 201710, fact_db=src)
     hist = spark.table(f"{tgt}.sf_summary")
     spark.sql(f"CREATE OR REPLACE TEMP VIEW new_s AS SELECT * FROM {tgt}.sf_summary WHERE campaign_group = 201711")
     spark.sql(f"CREATE OR REPLACE TEMP VIEW old_s AS SELECT * FROM {tgt}.sf_summary WHERE campaign_group = 201710")
