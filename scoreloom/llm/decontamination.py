@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..sources.tables import load_table
@@ -151,6 +152,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     """
     schema = StructType([StructField(id, documents.schema[id].dataType), StructField("item_id", benchmark.schema[item_id].dataType),
                          *(StructField(c, IntegerType()) for c in ("start_byte", "end_byte", "edits"))])
+    item_type = to_arrow_type(schema["item_id"].dataType)
     documents = documents.select(id, text)
     found = documents.sparkSession.createDataFrame([], schema)
     for ids, passages in passage_blocks(benchmark, item_id, item_text):
@@ -161,7 +163,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id"
                 rows = index.search(*utf8(batch.column(1)))
                 own = batch.column(0).take(pa.array([r[0] for r in rows], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [own, pa.array([ids[r[1]] for r in rows]), *(pa.array([r[k] for r in rows], pa.int32()) for k in (2, 3, 4))], schema.names)
+                    [own, pa.array([ids[r[1]] for r in rows], item_type), *(pa.array([r[k] for r in rows], pa.int32()) for k in (2, 3, 4))], schema.names)
 
         found = found.unionByName(documents.mapInArrow(compute, schema))
     return found

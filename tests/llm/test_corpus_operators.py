@@ -119,6 +119,7 @@ def test_benchmark_passages(spark, no_documents):
     assert got == {(1, 10): 0, (2, 10): 0, (3, 10): 3, (None, 10): 0}
     assert sorted(r[0] for r in decontamination.drop_contaminated(documents, benchmark).collect()) == [4, 5, 6, 7]
     assert decontamination.find_passages(documents, benchmark.limit(0)).count() == 0
+    assert decontamination.find_passages(documents.where("doc_id = 7").coalesce(1), benchmark).count() == 0
     assert decontamination.find_passages(no_documents, benchmark).count() == 0
 
 
