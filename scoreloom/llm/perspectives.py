@@ -31,16 +31,25 @@ def rotate_perspectives(turns: DataFrame, dialogue: str = "conv_id", turn: str =
     """One row per dialogue part and participant: ``perspective``, ``text``, and ``learn`` (start and length in characters).
 
     Turns are ordered by number, then speaker and text; repeated rows count once.
-    The system's turns keep their role, and it is no participant; turns without a
-    speaker are a user named unknown, without a text they are empty.  A part has a
-    row for everyone who speaks in it.  A turn without a dialogue is one of its own.
+    Turns without a number open the dialogue's first part.  The system's turns keep
+    their role, and it is no participant; turns without a speaker are a user named
+    unknown, without a text they are empty.  Every part has a row for everyone who
+    speaks anywhere in the dialogue.  A turn without a dialogue is one of its own.
     """
-    part = F.coalesce(F.floor(F.col(turn) / PART_TURNS), F.lit(-1)).cast("long")
-    lone = F.when(F.col(dialogue).isNull(), F.xxhash64(turn, speaker, text))
     said = F.struct(F.col(turn).alias("turn"), F.col(speaker).cast("string").alias("speaker"), F.col(text).alias("text"))
-    parts = turns.groupBy(F.col(dialogue), part.alias("part"), lone.alias("_lone")).agg(F.sort_array(F.collect_set(said)).alias("_turns"))
-    speakers = F.array_sort(F.array_distinct(F.filter(F.transform("_turns", lambda t: t["speaker"]), lambda s: s.isNotNull() & (s != SYSTEM))))
-    told = parts.select(dialogue, "part", "_turns", F.explode(speakers).alias("perspective"))
+    lone = F.when(F.col(dialogue).isNull(), F.xxhash64(turn, speaker, text))
+    turns = turns.select(F.col(dialogue), F.floor(F.col(turn) / PART_TURNS).cast("long").alias("part"), lone.alias("_lone"), said.alias("_turn"),
+                         F.when(F.col(speaker) != SYSTEM, F.col(speaker).cast("string")).alias("_speaker"))
+    numbered = turns.where("part is not null")
+    parts = numbered.where(F.col(dialogue).isNotNull()).select(dialogue, "part").distinct()
+    extent = parts.groupBy(dialogue).agg(F.min("part").alias("_first"), F.count("*").alias("_parts"))
+    opening = turns.where("part is null").join(extent, dialogue, "left").withColumn("part", F.coalesce("_first", F.lit(0))).select(turns.columns)
+    # only dialogues of several parts can have someone who is silent in one
+    speakers = turns.where("_speaker is not null").select(dialogue, "_speaker").distinct().join(extent.where("_parts > 1"), dialogue)
+    listeners = parts.join(speakers, dialogue).select(dialogue, "part", "_speaker")
+    gathered = numbered.unionByName(opening).unionByName(listeners, allowMissingColumns=True).groupBy(dialogue, "part", "_lone").agg(
+        F.sort_array(F.collect_set("_turn")).alias("_turns"), F.array_sort(F.collect_set("_speaker")).alias("_speakers"))
+    told = gathered.select(dialogue, "part", "_turns", F.explode("_speakers").alias("perspective"))
     told = told.withColumn("_said", _rendered(F.col("_turns"), F.col("perspective")))
     end = "<|end|>\n"
     spans = F.aggregate(

@@ -184,11 +184,21 @@ def test_perspectives(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello?"), (1, 2, "bob", "Hi ann."), (1, 2, "bob", "Hi ann."), (1, 3, "cy", None), (1, 600, "ann", "Late."), (None, 0, "ann", "Alone.")]
     got = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
     told = {(r["conv_id"], r["part"], r["perspective"]): [r["text"][s["start"] : s["start"] + s["length"]] for s in r["learn"]] for r in got}
-    assert told == {(1, 0, "ann"): ["Hello?"], (1, 0, "bob"): ["Hi ann."], (1, 0, "cy"): [""], (1, 1, "ann"): ["Late."], (None, 0, "ann"): ["Alone."]}
-    of_bob = next(r["text"] for r in got if r["perspective"] == "bob")
+    assert told == {(1, 0, "ann"): ["Hello?"], (1, 0, "bob"): ["Hi ann."], (1, 0, "cy"): [""], (1, 1, "ann"): ["Late."], (1, 1, "bob"): [], (1, 1, "cy"): [], (None, 0, "ann"): ["Alone."]}
+    of_bob = next(r["text"] for r in got if r["perspective"] == "bob" and r["part"] == 0)
     assert of_bob.startswith("<|system|>\nBe kind.<|end|>\n<|user name=ann|>\nHello?<|end|>\n<|assistant|>\nHi ann.<|end|>\n")
 
 
+def test_perspectives_hold_the_whole_dialogue(spark):
+    # invented dialogues: one that only the system ends, one that starts late with an unnumbered turn, one without numbers
+    turns = [(1, 0, "ann", "Hello?"), (1, 600, "system", "Closed."), (2, 700, "ann", "Start."), (2, None, "bob", "Aside."), (2, 1300, None, "Who?"), (3, None, "cy", "Once."), (None, None, "cy", "Alone.")]
+    got = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert {(r["conv_id"], r["part"], r["perspective"]): re.findall(r">\n(.+?)<\|end", r["text"]) for r in got} == {
+        (1, 0, "ann"): ["Hello?"], (1, 1, "ann"): ["Closed."], (2, 1, "ann"): ["Aside.", "Start."], (2, 1, "bob"): ["Aside.", "Start."],
+        (2, 2, "ann"): ["Who?"], (2, 2, "bob"): ["Who?"], (3, 0, "cy"): ["Once."], (None, 0, "cy"): ["Alone."]}
+    assert len(got) == 8
+
+
 def test_url_rules_and_templates(spark):
     fixed = [("http://A.net/es/1", "a.net", "/es/1", "net/es/", "block"), ("x://www.example.com/en/?q", "www.example.com", "/en/", "www.example.com/en/", "allow"),
              ("http://m.example.com/en/a#b", "m.example.com", "/en/a", "example.com/en/", "block"), ("http://com", "com", "", None, "allow"),
