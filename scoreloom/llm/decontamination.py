@@ -8,12 +8,13 @@ overlapping diagonal bands, bands that reach the bound are retained, and a bande
 alignment of the passage with that region decides.
 
 The benchmark is the query set.  It goes to the tasks in blocks of bounded size,
-and every document meets every block in a map without a shuffle.  Letter case of
-A-Z and kinds of white space are not told apart.
+and every document meets every block in a map without a shuffle.  Letter case (by
+the Unicode case folding) and kinds of white space are not told apart.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,9 +34,29 @@ EDIT_RATE = 0.08
 #: Benchmark bytes a task holds at once.
 BLOCK_BYTES = 8 << 20
 
-FOLD = np.arange(256, dtype=np.uint8)
-FOLD[65:91] += 32
-FOLD[9:14] = 32
+BLANKS = np.arange(256, dtype=np.uint8)
+BLANKS[9:14] = 32
+
+
+def _bytes(text: str) -> bytes:
+    return text.encode("utf-8", "surrogateescape")
+
+
+#: Characters that take more or fewer bytes without their letter case; there is none beyond the first two planes.
+RESIZED = re.compile("([" + "".join(c for c in map(chr, (*range(0x80, 0xD800), *range(0xE000, 0x20000))) if len(_bytes(c.casefold())) != len(_bytes(c))) + "])")
+
+
+def fold(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """UTF-8 bytes without letter case and kinds of white space, and places in ``data`` with their places there.
+
+    Between neighbouring places of the two lists, bytes match one to one, or a
+    single character has another length.  Bytes that are not UTF-8 stay as they are.
+    """
+    parts = [p for p in RESIZED.split(data.tobytes().decode("utf-8", "surrogateescape")) if p]
+    folded = [_bytes(p.casefold()) for p in parts]
+    after = np.cumsum([0, *map(len, folded)])
+    before = after if len(parts) < 2 and after[-1] == len(data) else np.cumsum([0, *(len(_bytes(p)) for p in parts)])
+    return BLANKS[np.frombuffer(b"".join(folded), np.uint8)], before, after
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -67,7 +88,7 @@ class PassageIndex:
     """Every q-gram of some passages, with the places it occurs at."""
 
     def __init__(self, passages: list[bytes], edit_rate: float) -> None:
-        self.passages = [FOLD[np.frombuffer(t, np.uint8)] for t in passages]
+        self.passages = [fold(np.frombuffer(t, np.uint8))[0] for t in passages]
         sizes = np.array([len(t) for t in self.passages])
         self.budget = np.minimum((sizes * edit_rate).astype(int), (sizes - Q) // Q)
         self.bound = sizes - Q + 1 - self.budget * Q
@@ -101,7 +122,8 @@ class PassageIndex:
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """(text, passage, start, end, edits) of each passage in each text, at its best place there."""
-        data = FOLD[data]
+        data, before, after = fold(data)
+        origin, offsets = offsets, np.interp(offsets, before, after).astype(np.int64)
         hits, gram = self._shared(data)
         times = self.first[gram + 1] - self.first[gram]
         entry = np.repeat(self.first[gram] - np.cumsum(times) + times, times) + np.arange(times.sum())
@@ -128,17 +150,19 @@ class PassageIndex:
                 if not (best := align(passage, region, k)):
                     continue
                 best = (best[0], min(b, low + best[1]))
-            end = best[1] - int(offsets[t])
-            found[t, i] = min(found.get((t, i), (k + 1, 0, 0)), (best[0], max(0, end - len(passage)), end))
-        return [(t, i, start, end, edits) for (t, i), (edits, start, end) in sorted(found.items())]
+            end = best[1]
+            found[t, i] = min(found.get((t, i), (k + 1, 0, 0)), (best[0], max(int(offsets[t]), end - len(passage)), end))
+        places = np.interp([f[1:] for f in found.values()] or np.empty((0, 2)), after, before)
+        spans = zip(np.floor(places[:, 0]).astype(int).tolist(), np.ceil(places[:, 1]).astype(int).tolist())
+        return sorted((t, i, start - int(origin[t]), end - int(origin[t]), f[0]) for ((t, i), f), (start, end) in zip(found.items(), spans))
 
 
 def passage_blocks(benchmark: DataFrame, id: str, text: str, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[list, list[bytes]]]:
-    """The passages, in blocks of about ``block_bytes``; those under ``Q`` bytes are too short to recognise."""
+    """The passages, in blocks of about ``block_bytes``; those under ``Q`` bytes, also without letter case, are too short to recognise."""
     usable = benchmark.where(F.octet_length(text) >= Q).select(F.col(id).alias("i"), F.col(text).cast("binary").alias("t"))
     blocks = max(1, -(-(usable.agg(F.sum(F.octet_length("t"))).first()[0] or 0) // block_bytes))
     for block in range(blocks):
-        rows = usable.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block).collect()
+        rows = [r for r in usable.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block).collect() if len(fold(np.frombuffer(r["t"], np.uint8))[0]) >= Q]
         if rows:
             yield [r["i"] for r in rows], [bytes(r["t"]) for r in rows]
 

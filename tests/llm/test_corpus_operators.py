@@ -123,6 +123,18 @@ def test_benchmark_passages(spark, no_documents):
     assert decontamination.find_passages(no_documents, benchmark).count() == 0
 
 
+def test_benchmark_passages_in_any_letter_case(spark):
+    # made up for the test; the characters before the copies change their length with the letter case
+    passage = "Où étaient les élèves hébétés à côté des bêtes égarées, große Füße über süßen Äpfeln, près de là?"
+    rows = [(1, f"İﬁ {passage.upper()} ẞ after"), (2, passage.lower()), (3, f"ΐİ {passage} İ"), (4, "İﬁẞ" * 40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(10, passage), (11, "\u212a" * 3)], "item_id long, text string")
+    got = {r["doc_id"]: r for r in decontamination.find_passages(documents, benchmark).collect()}
+    assert {k: (r["item_id"], r["edits"]) for k, r in got.items()} == {1: (10, 0), 2: (10, 0), 3: (10, 0)}
+    assert [dict(rows)[k].encode()[got[k]["start_byte"] : got[k]["end_byte"]].decode() for k in (1, 2, 3)] == [passage.upper(), passage.lower(), passage]
+    assert [r[0] for r in decontamination.drop_contaminated(documents, benchmark).collect()] == [4]
+
+
 def test_pieces_are_those_of_the_trained_model(documents, no_documents):
     import sentencepiece
 
