@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
-from .texts import Numbered, bounded_sample, held_out, sliced, strings
+from .texts import Numbered, checkpointed, held_out, sliced, strings, uniform
 
 WORDS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
@@ -63,16 +63,22 @@ class LanguageModel:
 
 
 def fit_languages(documents: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", max_rows: int = 20_000) -> LanguageModel:
-    """Learn from rows that are not held out and have a language; about ``max_rows`` of them at most.
+    """Learn from rows that are not held out and have a language; about ``max_rows`` of each language at most.
 
     A language is learned only if one of its sampled texts has a letter.
     """
-    known = documents.where(~held_out(id) & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sample = bounded_sample(known.select(F.col(text).alias("_text"), F.col(lang).cast("string").alias("_lang"), F.col(id).alias("_id")), max_rows, "_id")
+    known = documents.where(~held_out(id) & F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(text).alias("_text"), F.col(lang).cast("string").alias("_lang"), F.col(id).alias("_id"))
+    sizes = {r["_lang"]: r["count"] for r in known.groupBy("_lang").count().collect()}
+    large = [(k, max_rows / n) for k, n in sizes.items() if n > max_rows]
+    if large:
+        shares = F.broadcast(documents.sparkSession.createDataFrame(large, "_lang string, _share double"))
+        known = known.join(shares, "_lang", "left").where(F.col("_share").isNull() | (uniform("_id") < F.col("_share")))
+    sample = known.select("_text", "_lang", F.pmod(F.xxhash64("_id", "_text"), F.lit(4)).alias("_part"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in sliced(batches):
+        for batch in sliced(batches, max_bytes=1 << 20):  # n-grams take many times the text's bytes
             by_lang: dict[str, list[str]] = {}
             for t, k in zip(strings(batch.column(0)), batch.column(1).to_pylist()):
                 by_lang.setdefault(k, []).extend(WORDS.findall(t.lower()))
@@ -87,8 +93,9 @@ def fit_languages(documents: DataFrame, id: str = "doc_id", text: str = "text",
             ["lang", "grams", "scripts"])
 
     counts: dict[str, list[np.ndarray]] = {}
-    # the sample is bounded, so a few tasks do; each sends one table per language
-    for r in sample.repartition(4).mapInArrow(count, "lang string, grams binary, scripts binary").toLocalIterator():
+    # the sample of a language is bounded, so four parts do; each sends one table
+    tables = sample.repartition(4 * max(1, len(sizes)), "_lang", "_part").mapInArrow(count, "lang string, grams binary, scripts binary")
+    for r in checkpointed(tables).toLocalIterator():  # all parts are counted at once, then fetched one by one
         total = counts.setdefault(r["lang"], [np.zeros(BUCKETS), np.zeros(SCRIPTS.max() + 1)])
         total[0] += np.frombuffer(r["grams"])
         total[1] += np.frombuffer(r["scripts"])
@@ -110,7 +117,8 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.n
     order = np.argsort(-lengths, kind="stable")
     starts = (np.cumsum(lengths) - lengths)[order]
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")  # texts with more than t words
-    came = np.zeros(scores.shape, np.uint8)
+    number = np.min_scalar_type(scores.shape[1])
+    came = np.zeros(scores.shape, number)
     best = np.zeros((len(lengths), scores.shape[1]), np.float32)
     for t, n in enumerate(running.tolist()):
         at, now = starts[:n] + t, best[:n]
@@ -119,7 +127,7 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.n
         stays = now >= moved[:, None]
         came[at] = np.where(stays, np.arange(scores.shape[1]), top[:, None])
         now[:] = np.where(stays, now, moved[:, None]) + scores[at]
-    labels = np.zeros(len(scores), np.uint8)
+    labels = np.zeros(len(scores), number)
     state = best.argmax(1)
     for t in range(len(running) - 1, -1, -1):
         n = running[t]

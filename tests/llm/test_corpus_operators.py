@@ -159,6 +159,12 @@ def test_languages_and_spans(spark, no_documents):
     assert {r["lang_pred"] for r in language_id.identify(spark.createDataFrame(asked, "doc_id long, text string"), nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(k, "the river and the stone", "en") for k in range(2000)] + [(k, "der Fluss und die Steine", "de") for k in range(2000, 2004)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_rows=20)
+    assert model.languages == ("de", "en")
+
+
 def test_switching_penalty_against_every_path():
     pick = np.random.default_rng(2)
     lengths = np.array([4, 0, 6, 1])
