@@ -17,45 +17,49 @@ from pyspark.sql import functions as F
 from .texts import checkpointed
 from .vectors import best_pairs, matrices, pair_scores, search_in_blocks, usable_vectors
 
-#: Components whose products are added at once.
+#: Components of the first group; each further group goes on to twice as many.
 GROUP = 8
 
 
-def _rest_norms(x: np.ndarray) -> np.ndarray:
+def _rest_norms(x: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Per row, the norm of the components from each group on, and 0 at the end."""
-    squares = np.add.reduceat(x**2, np.arange(0, x.shape[1], GROUP), axis=1)
-    return np.sqrt(np.column_stack([np.cumsum(squares[:, ::-1], 1)[:, ::-1], np.zeros(len(x))]))
+    squares = np.add.reduceat(x**2, starts, axis=1)
+    return np.sqrt(np.column_stack([np.cumsum(squares[:, ::-1], 1)[:, ::-1], np.zeros(len(x), x.dtype)]))
 
 
 class ThresholdIndex:
-    """An inverted index over the rows of a matrix."""
+    """An inverted index over the rows of a matrix, in single precision; callers compute exact scores."""
 
     def __init__(self, rows: np.ndarray) -> None:
         self.order = np.argsort(-(rows**2).sum(0), kind="stable")  # heavy components first
-        self.rows = rows[:, self.order]
-        self.rest = _rest_norms(self.rows)
+        self.rows = rows[:, self.order].astype(np.float32)
+        width = rows.shape[1]
+        self.starts = np.array([0] + [GROUP << k for k in range(32) if GROUP << k < width])
+        self.ends = np.append(self.starts[1:], width)
+        self.rest = _rest_norms(self.rows, self.starts)
 
     def at_least(self, queries: np.ndarray, least: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Query and row numbers of all ``wanted`` pairs (a matrix) whose product may reach the query's ``least``, and few others."""
-        queries = queries[:, self.order]
-        query_rest = _rest_norms(queries)
+        queries = queries[:, self.order].astype(np.float32)
+        query_rest = _rest_norms(queries, self.starts)
+        least = (least - 1e-5 * (query_rest[:, 0] * self.rest[:, 0].max(initial=0) + 1)).astype(np.float32)[:, None]
         with np.errstate(divide="ignore", invalid="ignore"):
-            covered = np.where(query_rest > 0, least[:, None] / query_rest, np.where(least[:, None] > 0, np.inf, -np.inf)).min(0)
-        listed = (self.rest[:, :-1] >= covered[:-1] * (1 - 1e-9)).sum(1)  # leading groups under which a row is listed
-        slack = 1e-9 * (query_rest[:, :1] * self.rest[:, 0].max(initial=0) + 1)
-        live = np.flatnonzero((listed > 0) & wanted.any(0))
-        partial = np.zeros((len(queries), len(live)))
-        open_pairs = wanted[:, live]
-        for group in range(self.rest.shape[1] - 1):
-            posted = np.flatnonzero(listed[live] > group)
-            part = slice(group * GROUP, (group + 1) * GROUP)
-            partial[:, posted] += queries[:, part] @ self.rows[live[posted], part].T
-            done = np.minimum(listed[live], group + 1)
-            open_pairs = open_pairs & (partial + query_rest[:, done] * self.rest[live, done] >= least[:, None] - slack)
-            kept = open_pairs.any(0)
-            live, partial, open_pairs = live[kept], partial[:, kept], open_pairs[:, kept]
-        query, at = np.nonzero(open_pairs)
-        return query, live[at]
+            covered = np.where(query_rest > 0, least / query_rest, np.where(least > 0, np.inf, -np.inf)).min(0)
+        listed = (self.rest[:, :-1] >= covered[:-1]).sum(1)  # leading groups under which a row is listed
+        live = np.argsort(-listed, kind="stable")
+        live = live[: np.count_nonzero(listed)]
+        partial = np.zeros((len(queries), len(live)), np.float32)
+        for group, (start, end) in enumerate(zip(self.starts, self.ends)):
+            posted = np.count_nonzero(listed[live] > group)  # a group's list is a stretch at the front
+            partial[:, :posted] += queries[:, start:end] @ self.rows[live[:posted], start:end].T
+            missing = query_rest[:, group + 1].max() * self.rest[live[:posted], group + 1]
+            kept = np.append((partial[:, :posted] - least).max(0, initial=-np.inf) >= -missing, np.ones(len(live) - posted, bool))
+            if not kept.all():
+                live, partial = live[kept], partial[:, kept]
+        missing = query_rest[:, listed[live]] * self.rest[live, listed[live]] if listed[live].min(initial=len(self.starts)) < len(self.starts) else 0
+        query, at = np.nonzero(partial + missing >= least)
+        chosen = wanted[query, live[at]]
+        return query[chosen], live[at[chosen]]
 
 
 def fill_windows(index: ThresholdIndex, rows: np.ndarray, row_id: np.ndarray, queries: np.ndarray, top: np.ndarray, floor: np.ndarray,
@@ -64,7 +68,7 @@ def fill_windows(index: ThresholdIndex, rows: np.ndarray, row_id: np.ndarray, qu
 
     ``rows`` and ``queries`` hold integers; scores are exact.
     """
-    out, waiting, fall = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.int64))], np.arange(len(queries)), 0.0625
+    out, waiting, fall = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.int64))], np.arange(len(queries)), 0.125
     while len(waiting):
         reach = top[waiting] - fall * np.maximum(np.abs(top[waiting]), 1)  # each round falls twice as far
         least = np.where(fall < 4, np.maximum(reach, floor[waiting]), floor[waiting])
@@ -126,12 +130,12 @@ def mine_hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5,
 
     rows, anchors = whole(rows), whole(anchors)
     shape = "_anchor long, _top long, _row long, _score long"
-    near = first(search_in_blocks(rows, anchors, _search(True, positives, window), shape, query_block=256), ["_anchor"], positives)
+    near = first(search_in_blocks(rows, anchors, _search(True, positives, window), shape, query_block=512), ["_anchor"], positives)
     near = near.where("_score >= 0").select("_anchor", F.col("_row").alias("positive_id"), F.col("_score").alias("_top"))
     near = checkpointed(near)
     # positives of one anchor that tie have the same negatives
     asked = near.select("_anchor", "_top").distinct().join(anchors.withColumnRenamed("_id", "_anchor"), "_anchor").withColumn("_id", F.xxhash64("_anchor", "_top"))
-    below = first(search_in_blocks(rows, asked, _search(False, negatives, window), shape, query_block=256), ["_anchor", "_top"], negatives)
+    below = first(search_in_blocks(rows, asked, _search(False, negatives, window), shape, query_block=512), ["_anchor", "_top"], negatives)
     return below.join(near, ["_anchor", "_top"]).select(
         F.col("_anchor").alias("anchor_id"), "positive_id", "rank", F.col("_row").alias("negative_id"),
         F.col("_top").alias("positive_score"), F.col("_score").alias("negative_score"))

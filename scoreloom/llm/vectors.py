@@ -58,8 +58,8 @@ def search_in_blocks(rows: DataFrame, queries: DataFrame, search: Callable[[pa.T
 def pair_scores(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Inner products of ``left[i]`` and ``right[j]``, summed from the first component to the last, so that equal vectors tie."""
     total = np.zeros(len(i), left.dtype)
-    for k in range(left.shape[1]):
-        total += left[i, k] * right[j, k]
+    for a, b in zip(np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)):
+        total += a[i] * b[j]
     return total
 
 
