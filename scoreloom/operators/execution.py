@@ -9,8 +9,13 @@ pulling an unbounded result.
 
 from __future__ import annotations
 
+import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Default bound for lookup tables that may be broadcast to every task.
@@ -66,17 +71,58 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which the driver and all executors share.
+
+    A local session without one gets a new temporary folder; on a cluster that is an
+    error, because executors could not read each other's files.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+_persisted: ContextVar[list[DataFrame] | None] = ContextVar("persisted", default=None)
+
+
+def releases_caches(job: Callable) -> Callable:
+    """Decorator of jobs that write their results: what they persisted is released when they end or fail."""
+
+    @wraps(job)
+    def run(*args, **options):
+        frames: list[DataFrame] = []
+        token = _persisted.set(frames)
+        try:
+            return job(*args, **options)
+        finally:
+            _persisted.reset(token)
+            for frame in frames:
+                frame.unpersist()
+
+    return run
+
+
 def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     """Keep ``df`` for reuse by several jobs.
 
     With ``reliable`` and a configured ``spark.checkpoint.dir`` the rows are
     written there and the lineage is cut, so lost executors cost nothing to
     recover.  Otherwise the rows are persisted in memory and on local disk;
-    lost blocks are recomputed from the (deterministic) lineage.
+    lost blocks are recomputed from the (deterministic) lineage.  Inside a job
+    that ``releases_caches`` they are released with it; elsewhere they stay for
+    as long as the caller's session keeps them.
     """
     if reliable and checkpoint_dir(df):
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    frames = _persisted.get()
+    if frames is not None:
+        frames.append(df)
+    return df
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

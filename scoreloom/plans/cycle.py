@@ -13,18 +13,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.operators.execution import materialize
+from scoreloom.operators.execution import materialize, releases_caches
 from scoreloom.operators.inference import Model
 from scoreloom.plans.scoring import NONCONTRIBUTORY, PROSPECTIVE, ScoringTables, run_scoring_job, score_run
 from scoreloom.plans.validation import (
-    SUMMARY_COLUMNS,
     ValidationTables,
     drift_report,
+    run_summary_job,
     segment_summaries,
     segment_summary,
     split_campaigns,
 )
-from scoreloom.sources.sinks import append_table, create_if_absent
+from scoreloom.sources.sinks import create_if_absent
 from scoreloom.sources.tables import load_table
 
 
@@ -59,28 +59,29 @@ def campaign_validation_cycle_job(spark: SparkSession, source: str, new: int = 2
     return drift_report(*split_campaigns(segment_summaries(fact, t.segments, t.extract, [new, old]), new, old))
 
 
-def run_campaign_scoring(spark: SparkSession, source_db: str, target_db: str, campaign: int, *models: Model) -> DataFrame:
+@releases_caches
+def run_campaign_scoring(
+    spark: SparkSession, source_db: str, target_db: str, campaign: int, noncontributory: Model, prospective: Model, partitions: int | None = None
+) -> DataFrame:
     """Score both products into ``target_db.score_fact``, then append the summary to ``target_db.sf_summary``.
 
-    The summary reads the enlarged ``target_db.score_fact`` with the segments
-    and extract of ``source_db``, and starts only after both appends finished.
+    Each scoring job has its own models, as ``run_scoring_job`` takes them.  The
+    summary reads the enlarged ``target_db.score_fact`` with the segments and extract
+    of ``source_db``, and starts only after both appends finished.
     """
-    run_scoring_job(spark, source_db, target_db, campaign, NONCONTRIBUTORY, *models)
-    run_scoring_job(spark, source_db, target_db, campaign, PROSPECTIVE, *models)
-    summary = segment_summary(
-        spark.table(f"{target_db}.score_fact"),
-        load_table(spark, source_db, "score_segment"),
-        load_table(spark, source_db, "scoring_extract"),
-        campaign,
-    )
-    summary = materialize(summary, reliable=True)
-    append_table(summary, f"{target_db}.sf_summary", SUMMARY_COLUMNS)
-    return summary
+    if noncontributory is None or prospective is None:
+        raise ValueError("both scoring jobs need models")
+    run_scoring_job(spark, source_db, target_db, campaign, NONCONTRIBUTORY, noncontributory, partitions)
+    run_scoring_job(spark, source_db, target_db, campaign, PROSPECTIVE, prospective, partitions)
+    return run_summary_job(spark, source_db, target_db, campaign)
 
 
-def run_validation_cycle(spark: SparkSession, source_db: str, target_db: str, new: int, old: int, *models: Model) -> DataFrame:
+@releases_caches
+def run_validation_cycle(
+    spark: SparkSession, source_db: str, target_db: str, new: int, old: int, noncontributory: Model, prospective: Model, partitions: int | None = None
+) -> DataFrame:
     """Score and summarize ``new``, then create ``target_db.validation_report_<new>`` against ``old`` if absent."""
-    new_summary = run_campaign_scoring(spark, source_db, target_db, new, *models)
+    new_summary = run_campaign_scoring(spark, source_db, target_db, new, noncontributory, prospective, partitions)
     old_summary = segment_summary(
         spark.table(f"{target_db}.score_fact"),
         load_table(spark, source_db, "score_segment"),

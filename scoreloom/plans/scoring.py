@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions import economics as econ
 from scoreloom.operators.columns import route
-from scoreloom.operators.execution import bounded_broadcasts, materialize
-from scoreloom.operators.inference import Model, apply_model
+from scoreloom.operators.execution import bounded_broadcasts, materialize, releases_caches
+from scoreloom.operators.inference import Model, apply_model, load_models
 from scoreloom.operators.lookups import (
     EXTRACT_FACTOR_KEY,
     FACTOR_KEY,
@@ -200,22 +200,29 @@ def price_contacts(
     )
 
 
-def score_audience(audience: DataFrame, probability: Model | None = None, amount: Model | None = None) -> DataFrame:
-    """Add ``prob_score`` and ``amount`` from the caller's models (defaults: see module)."""
-    scored = apply_model(audience, probability if probability is not None else contact_history_response, "prob_score")
-    return apply_model(scored, amount if amount is not None else quoted_premium, "amount")
+#: Predictions without trained models: response by contact history, and the quoted premium.
+UNTRAINED = (contact_history_response, quoted_premium)
+
+
+def score_audience(audience: DataFrame, models: Model = UNTRAINED, partitions: int | None = None) -> DataFrame:
+    """Add ``prob_score`` and ``amount`` from one model with both outputs or from a pair of models.
+
+    ``partitions`` spreads the rows evenly over that many tasks first, at the cost of a
+    shuffle; it pays off for slow models on few or uneven input files.
+    """
+    return apply_model(audience.repartition(partitions) if partitions else audience, models, "prob_score", "amount")
 
 
 def contact_economics(
     tables: ScoringTables,
     campaign: int,
     config: ScoringConfig = PROSPECTIVE,
-    probability: Model | None = None,
-    amount: Model | None = None,
+    models: Model = UNTRAINED,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Expected premium, profit, marketing cost and efficiency per audience contact, before banding."""
     audience = campaign_audience(tables.extract, tables.products, campaign, config.product_codes)
-    scored = score_audience(audience, probability, amount)
+    scored = score_audience(audience, models, partitions)
     return price_contacts(scored, tables.rates, tables.segments, campaign, config).select(*ECONOMICS_COLUMNS)
 
 
@@ -280,9 +287,9 @@ def score_run(
     tables: ScoringTables,
     campaign: int,
     config: ScoringConfig,
-    probability: Model | None = None,
-    amount: Model | None = None,
+    models: Model = UNTRAINED,
     exact_bands: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One scoring run: the 22-column fact rows for ``campaign``.
 
@@ -290,25 +297,29 @@ def score_run(
     run before anything is computed or written.
     """
     model_key = score_model_key(tables.models, campaign, config.model_id)
-    priced = materialize(contact_economics(tables, campaign, config, probability, amount))
+    priced = materialize(contact_economics(tables, campaign, config, models, partitions))
     return to_fact(add_profit_bands(priced, config.band_step, exact_bands), model_key)
 
 
+@releases_caches
 def run_scoring_job(
     spark: SparkSession,
     source_db: str,
     target_db: str,
     campaign: int,
     config: ScoringConfig,
-    probability: Model | None = None,
-    amount: Model | None = None,
+    models: Model,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Score ``campaign`` from ``source_db`` and append the facts to ``target_db.score_fact``.
 
-    Rows are appended by column position; a rerun appends them again.
-    Returns the appended rows.
+    ``models`` is a model with both outputs or a pair (response, premium); saved
+    pipelines can be given by their paths.  Without models nothing is written.  Rows are
+    appended by column position; a rerun appends them again.  Returns the appended rows.
     """
-    fact = score_run(ScoringTables.load(spark, source_db), campaign, config, probability, amount)
+    if models is None:
+        raise ValueError("facts are only written with models")
+    fact = score_run(ScoringTables.load(spark, source_db), campaign, config, load_models(models), partitions=partitions)
     fact = materialize(fact, reliable=True)
     append_table(fact, f"{target_db}.score_fact", FACT_NAMES)
     return fact
@@ -383,20 +394,3 @@ def lookup_key_check_job(spark: SparkSession, source: str, campaign: int = 20171
     """Lookup keys that would multiply or break scoring rows."""
     t = ScoringTables.load(spark, source)
     return lookup_key_check(t.products, t.models, t.segments, t.rates, campaign, family, as_of)
-
-
-def model_scores(
-    tables: ScoringTables, campaign: int, config: ScoringConfig, probability: Model, amount: Model
-) -> DataFrame:
-    """Response probability and premium from the caller's models for every audience row of a run.
-
-    Models may be fitted ``pyspark.ml`` models (for example gradient-boosted
-    trees), Column expressions or batch predictors; the extract is filtered
-    in the scan and never shuffled.
-    """
-    audience = campaign_audience(tables.extract, tables.products, campaign, config.product_codes)
-    scored = score_audience(audience, probability, amount)
-    return scored.select(
-        "individual_original_skey", "organization_skey", "campaign_group", "ac_product_skey",
-        "prob_score", F.col("amount").alias("predicted_premium"),
-    )

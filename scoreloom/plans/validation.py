@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.change import change_flag, relative_change, size_flag
-from scoreloom.operators.execution import bounded_broadcast, materialize
+from scoreloom.operators.execution import bounded_broadcast, materialize, releases_caches
 from scoreloom.operators.profile import Metric, Source, profile, stack_metrics
 from scoreloom.sources.sinks import append_table, create_if_absent
 from scoreloom.sources.tables import load_table
@@ -200,6 +200,7 @@ class ValidationTables:
         )
 
 
+@releases_caches
 def run_summary_job(spark: SparkSession, source_db: str, target_db: str, campaign: int, fact_db: str | None = None) -> DataFrame:
     """Summarize ``campaign`` and append it to ``target_db.sf_summary``.
 
@@ -216,6 +217,7 @@ def run_summary_job(spark: SparkSession, source_db: str, target_db: str, campaig
     return summary
 
 
+@releases_caches
 def run_compare_job(
     spark: SparkSession, target_db: str, new: str, old: str, campaign: int, **options
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import data
 from scoreloom.plans.cycle import run_validation_cycle
-from scoreloom.plans.scoring import FACT_NAMES, PROSPECTIVE, run_scoring_job
+from scoreloom.plans.scoring import FACT_NAMES, PROSPECTIVE, UNTRAINED, run_scoring_job
 from scoreloom.plans.validation import run_compare_job, run_summary_job
 from scoreloom.sources.sinks import append_table, create_if_absent
 
@@ -38,8 +38,8 @@ def test_create_if_absent_keeps_existing(spark, databases):
 def test_scoring_rerun_appends_again(spark, databases):
     src, tgt = databases
     before = spark.table(f"{tgt}.score_fact").count()
-    rows = run_scoring_job(spark, src, tgt, 201712, PROSPECTIVE).count()
-    run_scoring_job(spark, src, tgt, 201712, PROSPECTIVE)
+    rows = run_scoring_job(spark, src, tgt, 201712, PROSPECTIVE, UNTRAINED).count()
+    run_scoring_job(spark, src, tgt, 201712, PROSPECTIVE, UNTRAINED)
     assert spark.table(f"{tgt}.score_fact").count() == before + 2 * rows
     assert spark.table(f"{tgt}.score_fact").columns == FACT_NAMES
 
@@ -48,7 +48,7 @@ def test_missing_model_key_fails_before_writing(spark, databases):
     src, tgt = databases
     before = spark.table(f"{tgt}.score_fact").count()
     with pytest.raises(LookupError):
-        run_scoring_job(spark, src, tgt, 199001, PROSPECTIVE)
+        run_scoring_job(spark, src, tgt, 199001, PROSPECTIVE, UNTRAINED)
     assert spark.table(f"{tgt}.score_fact").count() == before
 
 
@@ -69,6 +69,6 @@ def test_summary_and_compare(spark, databases):
 
 def test_validation_cycle(spark, databases):
     src, tgt = databases
-    report = run_validation_cycle(spark, src, tgt, 201712, 201711)
+    report = run_validation_cycle(spark, src, tgt, 201712, 201711, UNTRAINED, UNTRAINED)
     assert spark.table(f"{tgt}.validation_report_201712").count() == report.count()
     assert spark.table(f"{tgt}.sf_summary").where(F.col("campaign_group") == 201712).count() > 0
