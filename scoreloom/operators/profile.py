@@ -1,10 +1,12 @@
 """Profiles of many metrics per group: non-NULL count, mean and median, and their long stacking.
 
 ``profile`` takes one or more sources, each a DataFrame with its own metrics
-and optional integer row weight, and returns one wide row per group.  Counts
-and means are one aggregation per source; the medians of every metric of every
-source go through a single bounded quantile computation on a long
-``(group, metric, value, weight)`` table.  A median is taken of
+and optional integer row weight, and returns one wide row per group.  One
+aggregation per source gives counts, means and, from a sketch, two values close
+around each median; only the rows between them are then ranked, for all metrics
+together.  Weighted sources hold few distinct values, and sources of up to
+``direct_rows`` rows cost less to exchange than to read again: their values are
+counted and ranked directly.  A median is taken of
 ``trunc(x * scale)`` and divided back by ``scale`` (fixed-point medians);
 ``scale=None`` uses the raw value.
 """
@@ -17,7 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.quantiles import approx_grouped_quantiles, grouped_quantiles
+from scoreloom.operators.execution import materialize
+from scoreloom.operators.quantiles import FAR, approx_grouped_quantiles, grouped_quantiles, median_bracket, near_medians
+
+
+#: Sources up to this size have their medians ranked without brackets.
+DIRECT_ROWS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -49,7 +56,7 @@ def truncated(column: str, scale: int | None) -> Column:
     return F.when(F.isnan(x), F.lit(None)).otherwise(scaled).cast("long")
 
 
-def _counts_means(src: Source, by: list[str]) -> DataFrame:
+def _counts_means(src: Source, by: list[str], brackets: bool = False) -> DataFrame:
     w = F.col(src.weight).cast("long") if src.weight else None
     aggs = [c.alias(name) for name, c in (src.carry or {}).items()]
     for m in src.metrics:
@@ -59,6 +66,8 @@ def _counts_means(src: Source, by: list[str]) -> DataFrame:
         else:
             n = F.sum(F.when(x.isNotNull(), w).otherwise(0)).cast("long")
             aggs += [n.alias(f"n_{m.suffix}"), F.try_divide(F.sum(x * w), n.cast("double")).alias(f"avg_{m.suffix}")]
+    if brackets:
+        aggs += [median_bracket(truncated(m.column, m.scale)).alias(f"bracket_{m.suffix}") for m in src.metrics]
     return src.rows.groupBy(*by).agg(*aggs)
 
 
@@ -78,7 +87,7 @@ def _union(frames: list[DataFrame]) -> DataFrame | None:
     return out
 
 
-def profile(sources: Sequence[Source], by: list[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+def profile(sources: Sequence[Source], by: list[str], exact: bool = True, accuracy: int = 10_000, direct_rows: int = DIRECT_ROWS) -> DataFrame:
     """Count, mean and median of every metric per group, one wide row per group.
 
     Columns: ``by``, each source's carried columns, then ``n_<suffix>``,
@@ -87,14 +96,19 @@ def profile(sources: Sequence[Source], by: list[str], exact: bool = True, accura
     metrics use a mergeable sketch (rank error at most ``n / accuracy`` per
     group); weighted ones keep the bounded exact computation, which is within
     that error by definition and needs no expansion of the weights.
+    Sources are read more than once, so pass persisted rows.
     """
-    parts = [_counts_means(s, by) for s in sources]
+    bracketed = [exact and not s.weight and s.rows.count() > direct_rows for s in sources]
+    parts = [materialize(_counts_means(s, by, True)) if b else _counts_means(s, by) for s, b in zip(sources, bracketed)]
     keys = by + ["metric"]
     sketched = [] if exact else [_long(s, by) for s in sources if not s.weight]
-    ranked = [_long(s, by) for s in sources if exact or s.weight]
+    ranked = [_long(s, by) for s, b in zip(sources, bracketed) if s.weight or (exact and not b)] + [
+        near_medians(s.rows, by, {m.suffix: truncated(m.column, m.scale) for m in s.metrics}, part) for s, part, b in zip(sources, parts, bracketed) if b]
     medians = []
     if ranked:
-        medians.append(grouped_quantiles(_union(ranked), keys, "value", [0.5], weight="w", names=["median"]))
+        found = grouped_quantiles(_union(ranked), keys, "value", [0.5], weight="w", names=["median"])
+        outside = F.abs("median") >= FAR / 4  # cannot happen while the sketch keeps its error bound
+        medians.append(found.withColumn("median", F.when(outside, F.raise_error(F.lit("a median lies outside its bracket"))).otherwise(F.col("median"))))
     if sketched:
         approx = approx_grouped_quantiles(_union(sketched), keys, "value", [0.5], names=["median"], accuracy=accuracy)
         medians.append(approx.select(*keys, "n", "median"))
@@ -104,6 +118,7 @@ def profile(sources: Sequence[Source], by: list[str], exact: bool = True, accura
         F.max(F.when(F.col("metric") == F.lit(m.suffix), F.col("median") / F.lit(float(m.scale or 1)))).alias(f"median_{m.suffix}")
         for m in metrics
     ])
+    parts = [p.drop(*[f"bracket_{m.suffix}" for m in metrics]) for p in parts]
     out = parts[0]
     for p in parts[1:]:
         out = out.join(p, by, "inner")

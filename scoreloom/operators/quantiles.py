@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.operators.execution import bounded_broadcast, join_on_keys, materialize
@@ -37,6 +37,10 @@ from scoreloom.operators.execution import bounded_broadcast, join_on_keys, mater
 MAX_WINDOW_ROWS = 2_000_000
 #: Histogram bins per bracket and narrowing round.
 BINS = 1024
+#: Accuracy of the sketches that bracket medians; their rank error is a group's size over this.
+SKETCH_ACCURACY = 1000
+#: Stands for all values on one side of a bracket.
+FAR = 1e300
 
 
 def _fraction(p: float | Fraction) -> Fraction:
@@ -217,6 +221,32 @@ def _bracketed(
     return _finish(per_group, keys, probs, names)
 
 
+def near_medians(rows: DataFrame, keys: list[str], values: dict[str, Column], brackets: DataFrame) -> DataFrame:
+    """The values that can be a group's median, as ``keys``, ``metric``, ``value`` and weight ``w`` for ``grouped_quantiles``.
+
+    ``brackets`` has one row per group with ``bracket_<metric>``, from ``median_bracket``.
+    All values on one side of a bracket become one far value, which leaves the median
+    where it is.  They are counted inside each task, so only few rows are exchanged.
+    """
+    brackets = brackets.select(*keys, *[F.col(f"bracket_{m}").alias(f"_b_{m}") for m in values])
+    joined = join_on_keys(rows, bounded_broadcast(brackets, 200_000), keys)
+    entries = []
+    for m, v in values.items():
+        v, low, high = v.cast("double"), F.get(f"_b_{m}", F.lit(0)), F.get(f"_b_{m}", F.lit(1))
+        entries.append(F.struct(F.lit(m).alias("metric"), F.when(v < low, -FAR).when(v > high, FAR).otherwise(v).alias("value"), F.lit(1).cast("long").alias("w")))
+    return joined.select(*keys, F.inline(F.array(*entries)))
+
+
+def median_bracket(value: Column) -> Column:
+    """An aggregate: two values of the group with its median between them, from a mergeable sketch.
+
+    They are four times the sketch's rank error away from the middle, so about one value
+    in ``SKETCH_ACCURACY / 8`` lies between them.
+    """
+    away = 4 / SKETCH_ACCURACY
+    return F.percentile_approx(value.cast("double"), [0.5 - away, 0.5 + away], SKETCH_ACCURACY)
+
+
 def approx_grouped_quantiles(
     df: DataFrame,
     keys: list[str],

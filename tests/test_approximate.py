@@ -33,3 +33,17 @@ def test_approximate_summary_keeps_exact_counts_and_means(spark):
                 assert (exact[col].dropna() == approx[col].dropna()).all()
     for col in [c for c in exact.columns if c.startswith("median_")]:
         assert (exact[col].isna() == approx[col].isna()).all()
+
+
+def test_approximate_medians_keep_their_rank_error(spark):
+    """In every segment, the approximate median's rank is within n / 10000 of the middle one."""
+    t = validation.ValidationTables.load(spark, data("sf0.01"))
+    approx = {r["gains_segment_code"]: r for r in validation.segment_summary_approx_job(spark, data("sf0.01")).collect()}
+    facts = t.fact.join(t.segments.where("campaign_group = 201711"), "score_segment_skey").select("gains_segment_code", "marketing_efficiency", "potential_profit").toPandas()
+    for code, rows in facts.groupby("gains_segment_code"):
+        for column, suffix in (("marketing_efficiency", "me"), ("potential_profit", "pp")):
+            values = np.trunc(rows[column].dropna().to_numpy() * 1e8)
+            if code in approx and len(values):
+                median = round(approx[code][f"median_{suffix}"] * 1e8)
+                below, upto = (values < median - 1).sum(), (values <= median + 1).sum()
+                assert below <= len(values) / 2 + 1 and upto >= len(values) / 2 - 1

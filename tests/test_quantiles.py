@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from scoreloom.operators.quantiles import approx_grouped_quantiles, grouped_quantiles
+from scoreloom.operators.profile import Metric, Source, profile
+from scoreloom.operators.quantiles import approx_grouped_quantiles, grouped_quantiles, median_bracket, near_medians
 from scoreloom.operators.ranking import band_column, band_cut_points, global_ranks
 
 
@@ -82,3 +83,20 @@ def test_global_ranks_with_ties_and_chunks(spark):
     got = sorted((r["rank"], r["value"]) for r in global_ranks(df, "v", chunk=2, bucket_values=2).collect())
     assert [g[0] for g in got] == list(range(1, 12))
     assert [g[1] for g in got] == sorted(v for v in vals if v is not None)
+
+
+def test_bracketed_medians_exchange_few_values(spark):
+    """Medians of large groups equal NumPy's, while only a small part of the values is ranked."""
+    rng = np.random.default_rng(1)
+    n = 40_000
+    pdf = pd.DataFrame({"g": rng.choice(["a", "b", "c"], n, p=[0.7, 0.2998, 0.0002]), "x": np.round(rng.standard_normal(n) * 1e3, 3), "y": np.floor(rng.exponential(3, n))})
+    pdf.loc[rng.integers(0, n, 500), "x"] = np.nan
+    df = spark.createDataFrame(pdf).withColumn("x", F.when(F.isnan("x"), None).otherwise(F.col("x"))).withColumn("z", F.lit(None).cast("double")).cache()
+    metrics = [Metric("X", "x", "x", None), Metric("Y", "y", "y", 1), Metric("Z", "z", "z", None)]
+    got = {r["g"]: r for r in profile([Source(df, metrics)], ["g"], direct_rows=0).collect()}
+    for g, rows in pdf.groupby("g"):
+        assert got[g]["median_x"] == np.median(rows["x"].dropna()) and got[g]["median_y"] == np.median(rows["y"])
+        assert got[g]["n_x"] == rows["x"].notna().sum() and got[g]["median_z"] is None and got[g]["n_z"] == 0
+    brackets = df.groupBy("g").agg(median_bracket(F.col("x")).alias("bracket_x"))
+    ranked = near_medians(df, ["g"], {"x": F.col("x")}, brackets).where("value is not null").groupBy("g", "value").count().count()
+    assert ranked < n / 50
