@@ -106,3 +106,29 @@ def global_ranks(df: DataFrame, value: str, chunk: int = 100_000, bucket_values:
     return chunks.select(
         F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("rank"), F.col("_v").alias("value"), F.lit(n).cast("long").alias("n")
     )
+
+
+def running_totals(
+    df: DataFrame, order: list[Column], totals: dict[str, Column], within: list[str] | None = None, rank: str = "rank", bucket_rows: int = 1_000_000
+) -> DataFrame:
+    """Add ``rank`` (from 1, without gaps) and sums over all rows up to this one, in a global order.
+
+    ``order`` must tell all rows apart.  ``totals`` maps output names to the summed columns
+    (NULL counts as 0); with ``within`` every group starts anew.  The rows are
+    range-partitioned into buckets of about ``bucket_rows``; a window adds up each bucket, and
+    the totals of earlier buckets, a table of one row per bucket and group, are added to that.
+    """
+    within = within or []
+    buckets = max(1, -(-df.count() // bucket_rows))
+    value = {name: F.coalesce(c, F.lit(0)) for name, c in totals.items()}
+    keyed = df.select("*", *[c.alias(f"_o{i}") for i, c in enumerate(order)], *[c.alias(f"_t_{n}") for n, c in value.items()])
+    names = [f"_o{i}" for i in range(len(order))]
+    ranged = materialize(keyed.repartitionByRange(buckets, *within, *names).withColumn("_bucket", F.spark_partition_id()), reliable=True)
+    sums = ranged.groupBy(*within, "_bucket").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f"_t_{n}").alias(f"_s_{n}") for n in totals])
+    earlier = Window.partitionBy(*within).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*within, "_bucket", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_b{c}") for c in ["_n", *[f"_s_{n}" for n in totals]]])
+    run = Window.partitionBy(*within, "_bucket").orderBy(*names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = join_on_keys(ranged, bounded_broadcast(offsets), [*within, "_bucket"])
+    return added.select(
+        *df.columns, (F.col("_b_n") + F.count(F.lit(1)).over(run)).alias(rank),
+        *[(F.col(f"_b_s_{n}") + F.sum(f"_t_{n}").over(run)).alias(n) for n in totals])

@@ -22,6 +22,11 @@ REFERENCE_SQL = {
     "profit_rank_bands": "prospective_profit_bands",
     "score_noncontributory": "noncontributory_score_facts",
     "score_prospective": "prospective_score_facts",
+    "score_fact_repair": "repaired_facts",
+    "campaign_contact_plan": "ranked_contacts",
+    "audience_shift_report": "audience_shift",
+    "response_gains_report": "gains_by_score_band",
+    "realized_profit_report": "promised_and_realized_profit",
     "fact_rerun_check": "repeated_fact_runs",
     "profit_band_balance": "band_shares_by_run",
     "segment_summary": "segment_profile",

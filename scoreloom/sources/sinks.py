@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -36,3 +38,23 @@ def create_if_absent(df: DataFrame, name: str) -> bool:
         return False
     df.write.format("parquet").mode("ignore").saveAsTable(name)
     return True
+
+
+def replace_table(df: DataFrame, name: str) -> str:
+    """Put the rows of ``df``, which may be read from ``name`` itself, in place of catalog table ``name``.
+
+    The rows are written to a new table first, so a failure leaves the old one as it was.
+    Then the two tables change names; if that fails halfway, the old name is restored.
+    Returns the name under which the old table is kept; drop it when it is no longer needed.
+    """
+    spark = df.sparkSession
+    mark = uuid.uuid4().hex[:12]
+    new, old = f"{name}_new_{mark}", f"{name}_before_{mark}"
+    df.write.format("parquet").saveAsTable(new)
+    spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+        raise
+    return old

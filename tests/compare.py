@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "scoring_extract", "score_fact", "score_segment", "profit_factors", "product_keys", "score_models",
+    "scoring_extract", "score_fact", "score_segment", "profit_factors", "product_keys", "score_models", "campaign_responses",
     "reactor_readings", "cohort_subjects",
 ]
 
