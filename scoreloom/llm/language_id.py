@@ -8,19 +8,20 @@ the words, so that a span changes language only where several words agree.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
 from .texts import Numbered, checkpointed, held_out, sliced, strings, uniform
 
-WORDS = re.compile(r"[^\W\d_]+")
+#: Letters with their combining marks; other numbers than digits are no letters.
+WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 BUCKETS = 1 << 16
 #: First code points of the blocks told apart, and the script of each block.
 SCRIPT_STARTS = np.array([0x0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x1100, 0x1E00, 0x1F00, 0x3040, 0x3100, 0xAC00, 0xD7B0])

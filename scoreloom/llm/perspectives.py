@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import load_table
 
-#: Turn numbers rendered together.  Longer dialogues continue in further parts.
-PART_TURNS = 512
+#: Turn numbers rendered together by default; only longer dialogues continue in further parts, so that no row outgrows its task.
+PART_TURNS = 4096
 SYSTEM = "system"
 
 
@@ -27,7 +27,8 @@ def _rendered(turns: Column, speaker: Column) -> Column:
     return F.transform(turns, message)
 
 
-def rotate_perspectives(turns: DataFrame, dialogue: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text") -> DataFrame:
+def rotate_perspectives(turns: DataFrame, dialogue: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text",
+                        part_turns: int = PART_TURNS) -> DataFrame:
     """One row per dialogue part and participant: ``perspective``, ``text``, and ``learn`` (start and length in characters).
 
     Turns are ordered by number, then speaker and text; repeated rows count once.
@@ -38,7 +39,7 @@ def rotate_perspectives(turns: DataFrame, dialogue: str = "conv_id", turn: str =
     """
     said = F.struct(F.col(turn).alias("turn"), F.col(speaker).cast("string").alias("speaker"), F.col(text).alias("text"))
     lone = F.when(F.col(dialogue).isNull(), F.xxhash64(turn, speaker, text))
-    turns = turns.select(F.col(dialogue), F.floor(F.col(turn) / PART_TURNS).cast("long").alias("part"), lone.alias("_lone"), said.alias("_turn"),
+    turns = turns.select(F.col(dialogue), F.floor(F.col(turn) / part_turns).cast("long").alias("part"), lone.alias("_lone"), said.alias("_turn"),
                          F.when(F.col(speaker) != SYSTEM, F.col(speaker).cast("string")).alias("_speaker"))
     numbered = turns.where("part is not null")
     parts = numbered.where(F.col(dialogue).isNotNull()).select(dialogue, "part").distinct()

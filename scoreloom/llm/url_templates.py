@@ -18,8 +18,6 @@ from ..sources.tables import load_table
 from .texts import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
-#: Path segments that templates tell apart; what follows only counts as more path.
-DEPTH = 3
 
 
 @dataclass(frozen=True)
@@ -61,43 +59,54 @@ def _first_fit(rules: tuple[Rule, ...], value) -> Column:
     return found
 
 
-def add_templates(pages: DataFrame, prior: float, depth: int = DEPTH) -> DataFrame:
-    """Add ``template`` to pages with ``host``, ``path`` and ``blocked`` (1, 0, or null if undecided)."""
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    pages = pages.withColumns({"template": F.lit(""), "_segments": segments})
-    for level in range(depth):
-        raw = F.get("_segments", F.lit(level))
+def add_templates(pages: DataFrame, prior: float) -> DataFrame:
+    """Add ``template`` to pages with ``host``, ``path`` and ``_url_blocked`` (1, 0, or null if undecided).
+
+    The tree grows level by level until no branch of several pages has a further segment.
+    ``_shape`` is the template without the merging of branches by their blocked shares, which
+    makes it comparable between hosts.
+    """
+    pages = pages.withColumns({"template": F.lit(""), "_shape": F.lit(""), "_segments": F.split(F.regexp_replace("path", "^/", ""), "/"), "_alone": F.lit(False)})
+    level = 0
+    while level == 0 or not pages.where(~F.col("_alone") & (F.size("_segments") > level)).isEmpty():
+        raw = F.when(~F.col("_alone"), F.get("_segments", F.lit(level)))
         # numbers, and words with numbers in them, name single pages
         pages = pages.withColumn("_segment", F.when(raw.isNull(), "").when(raw.rlike("[0-9]"), "/*").otherwise(F.concat(F.lit("/"), raw)))
         keys = ["host", "template"]
-        branches = pages.groupBy(*keys, "_segment").agg(F.count("*").alias("n"), F.count("blocked").alias("known"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
+        branches = pages.groupBy(*keys, "_segment").agg(F.count("*").alias("n"), F.count("_url_blocked").alias("known"), F.coalesce(F.sum("_url_blocked"), F.lit(0)).alias("bad"))
         parents = branches.groupBy(*keys).agg(F.count("*").alias("kinds"), F.sum("n").alias("all_n"), F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
         share = (F.col("all_bad") + prior) / (F.col("all_known") + 1)
         own = (F.col("bad") + prior) / (F.col("known") + 1)
         alike = (F.col("known") > 0) & (F.abs(own - share) <= 2 * F.sqrt(share * (1 - share) / (F.col("known") + 1)))
         varies = (F.col("kinds") > 8) & (F.col("all_n") < 4 * F.col("kinds"))
-        named = F.when((F.col("_segment") != "") & (alike | varies), "/*").otherwise(F.col("_segment"))
-        chosen = branches.join(parents, keys).select(*keys, "_segment", named.alias("_named"))
-        pages = pages.join(chosen, [*keys, "_segment"]).withColumn("template", F.concat("template", "_named")).drop("_segment", "_named")
-    return pages.drop("_segments")
+        named = lambda merged: F.when((F.col("_segment") != "") & merged, "/*").otherwise(F.col("_segment"))
+        chosen = branches.join(parents, keys).select(*keys, "_segment", named(alike | varies).alias("_named"), named(varies).alias("_plain"), (F.col("n") == 1).alias("_single"))
+        pages = pages.join(chosen, [*keys, "_segment"]).withColumns({
+            "template": F.concat("template", "_named"), "_shape": F.concat("_shape", "_plain"), "_alone": F.col("_alone") | F.col("_single")})
+        pages = checkpointed(pages.drop("_segment", "_named", "_plain", "_single"))
+        level += 1
+    return pages.drop("_segments", "_alone")
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RULES, reject_at: float = 0.8, smoothing: float = 4.0) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (null if none fits), ``template`` and ``verdict``; columns of these names are replaced.
 
-    Templates without decided pages have the overall share and so pass, unless
-    most decided pages are blocked.
+    A host's template is judged by its decided pages, smoothed towards the blocked share of
+    the same template on all hosts, so that hosts without any decided page are judged by the
+    others.  Templates that are decided nowhere have the overall share.
     """
     host, path = split_url(F.col(url))
-    pages = pages.drop(*({"host", "path", "rule", "template", "verdict", "blocked"} - {url})).withColumns({"host": host, "path": path})
+    pages = pages.drop(*({"host", "path", "rule", "template", "verdict"} - {url})).withColumns({"host": host, "path": path})
     pages = pages.withColumns({"rule": _first_fit(rules, lambda r: F.lit(str(r))), "verdict": _first_fit(rules, lambda r: F.lit(r.verdict))})
-    pages = checkpointed(pages.withColumn("blocked", (F.col("verdict") == BLOCK).cast("int")))
-    prior = pages.agg(F.avg("blocked")).first()[0] or 0.0
-    pages = checkpointed(add_templates(pages, prior))
-    purity = (F.coalesce(F.sum("blocked"), F.lit(0)) + smoothing * prior) / (F.count("blocked") + smoothing)
-    templates = pages.groupBy("host", "template").agg(purity.alias("_purity"))
-    learned = F.when(F.col("_purity") >= reject_at, BLOCK).otherwise(ALLOW)
-    return pages.join(templates, ["host", "template"]).withColumn("verdict", F.coalesce("verdict", learned)).drop("blocked", "_purity")
+    pages = checkpointed(pages.withColumn("_url_blocked", (F.col("verdict") == BLOCK).cast("int")))
+    prior = pages.agg(F.avg("_url_blocked")).first()[0] or 0.0
+    pages = add_templates(pages, prior)
+    counts = [F.count("_url_blocked").alias("_known"), F.coalesce(F.sum("_url_blocked"), F.lit(0)).alias("_bad")]
+    shapes = pages.groupBy("_shape").agg(*counts).select("_shape", ((F.col("_bad") + smoothing * prior) / (F.col("_known") + smoothing)).alias("_share"))
+    judged = pages.join(pages.groupBy("host", "template").agg(*counts), ["host", "template"]).join(shapes, "_shape")
+    purity = (F.col("_bad") + smoothing * F.col("_share")) / (F.col("_known") + smoothing)
+    learned = F.when(purity >= reject_at, BLOCK).otherwise(ALLOW)
+    return judged.withColumn("verdict", F.coalesce("verdict", learned)).drop("_url_blocked", "_known", "_bad", "_shape", "_share")
 
 
 def url_verdicts_job(spark: SparkSession, source: str) -> DataFrame:

@@ -159,6 +159,13 @@ def test_languages_and_spans(spark, no_documents):
     assert {r["lang_pred"] for r in language_id.identify(spark.createDataFrame(asked, "doc_id long, text string"), nothing).collect()} == {"und"}
 
 
+def test_numbers_are_no_letters_and_marks_stay_in_their_word(spark):
+    assert language_id.WORDS.findall("½ ² ① Ⅷ 7 _ हिन्दी नमस्ते cafe\u0301 x2y") == ["हिन्दी", "नमस्ते", "cafe\u0301", "x", "y"]
+    model = language_id.fit_languages(spark.createDataFrame([(k, "the cat", "en") for k in range(8)], "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, "½ ² ①"), (2, "Ⅷ"), (3, "cat")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify(asked, model).collect()} == {1: "und", 2: "und", 3: "en"}
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(k, "the river and the stone", "en") for k in range(2000)] + [(k, "der Fluss und die Steine", "de") for k in range(2000, 2004)]
     model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_rows=20)
@@ -200,17 +207,23 @@ def test_shards(documents, no_documents, spark):
 def test_perspectives(spark):
     # an invented dialogue
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello?"), (1, 2, "bob", "Hi ann."), (1, 2, "bob", "Hi ann."), (1, 3, "cy", None), (1, 600, "ann", "Late."), (None, 0, "ann", "Alone.")]
-    got = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    got = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), part_turns=512).collect()
     told = {(r["conv_id"], r["part"], r["perspective"]): [r["text"][s["start"] : s["start"] + s["length"]] for s in r["learn"]] for r in got}
     assert told == {(1, 0, "ann"): ["Hello?"], (1, 0, "bob"): ["Hi ann."], (1, 0, "cy"): [""], (1, 1, "ann"): ["Late."], (1, 1, "bob"): [], (1, 1, "cy"): [], (None, 0, "ann"): ["Alone."]}
     of_bob = next(r["text"] for r in got if r["perspective"] == "bob" and r["part"] == 0)
     assert of_bob.startswith("<|system|>\nBe kind.<|end|>\n<|user name=ann|>\nHello?<|end|>\n<|assistant|>\nHi ann.<|end|>\n")
 
 
+def test_a_long_dialogue_is_rendered_whole(spark):
+    turns = spark.range(600).selectExpr("1L AS conv_id", "int(id) AS turn", "if(id % 2 = 0, 'ann', 'bob') AS role", "concat('line ', id) AS text")  # made up
+    got = perspectives.rotate_perspectives(turns).collect()
+    assert {r["perspective"]: (r["text"].count("<|end|>"), len(r["learn"])) for r in got} == {"ann": (600, 300), "bob": (600, 300)}
+
+
 def test_perspectives_hold_the_whole_dialogue(spark):
     # invented dialogues: one that only the system ends, one that starts late with an unnumbered turn, one without numbers
     turns = [(1, 0, "ann", "Hello?"), (1, 600, "system", "Closed."), (2, 700, "ann", "Start."), (2, None, "bob", "Aside."), (2, 1300, None, "Who?"), (3, None, "cy", "Once."), (None, None, "cy", "Alone.")]
-    got = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    got = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), part_turns=512).collect()
     assert {(r["conv_id"], r["part"], r["perspective"]): re.findall(r">\n(.+?)<\|end", r["text"]) for r in got} == {
         (1, 0, "ann"): ["Hello?"], (1, 1, "ann"): ["Closed."], (2, 1, "ann"): ["Aside.", "Start."], (2, 1, "bob"): ["Aside.", "Start."],
         (2, 2, "ann"): ["Who?"], (2, 2, "bob"): ["Who?"], (3, 0, "cy"): ["Once."], (None, 0, "cy"): ["Alone."]}
@@ -230,6 +243,15 @@ def test_url_rules_and_templates(spark):
     assert url_templates.judge_urls(spark.createDataFrame([], "url string")).count() == 0
 
 
+def test_undecided_hosts_follow_their_template_elsewhere(spark):
+    """A host without rules is judged by the same template on other hosts, however deep the path."""
+    rules = tuple(url_templates.Rule(verdict, f"{k}.net", f"/a/b/c/{kind}/") for k in range(8) for verdict, kind in (("block", "ads"), ("allow", "news")))
+    urls = [(f"http://{k}.net/a/b/c/{kind}/{page}", "mine") for k in range(9) for kind in ("ads", "news") for page in range(5)]
+    judged = url_templates.judge_urls(spark.createDataFrame(urls, "url string, blocked string"), rules=rules).where("host = '8.net'").collect()
+    assert {(r["path"].split("/")[4], r["rule"], r["verdict"], r["blocked"]) for r in judged} == {("ads", None, "block", "mine"), ("news", None, "allow", "mine")}
+    assert len(judged) == 10
+
+
 def test_text_measures_and_rule_order(documents, texts):
     def measure(t):
         t = t or ""
