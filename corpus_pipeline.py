@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm import decontamination, piece_codec, quality_classifier, repeated_spans, simhash
-from scoreloom.llm.texts import checkpoint_folder
+from scoreloom.operators.execution import shared_folder
 from scoreloom.sources.tables import load_table
 
 
@@ -60,7 +60,7 @@ STAGES = [
 def run(spark: SparkSession, source: str) -> DataFrame:
     """Apply all stages to ``documents``; what each keeps is written as Parquet in the checkpoint folder."""
     docs = load_table(spark, source, "documents")
-    folder = os.path.join(checkpoint_folder(spark), f"corpus-{uuid.uuid4().hex}")
+    folder = os.path.join(shared_folder(spark), f"corpus-{uuid.uuid4().hex}")
     for name, stage in STAGES[:-1]:
         path = os.path.join(folder, name)
         stage(spark, docs, source).write.parquet(path)

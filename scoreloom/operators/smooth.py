@@ -5,20 +5,21 @@ For each grid point ``x`` the nearest ``q = floor(span * n)`` rows by
 smallest distance), and the fitted value is the intercept of the weighted
 least-squares quadratic in ``x_i - x`` (Cleveland 1979).
 
-No group is ever held in one task:
+Rows are reduced to ``(group, x, count, sum of y)``, which is all the fit needs
+(every weighted sum is a sum over distinct ``x``).  Groups of up to ``DIRECT_X``
+distinct values are fitted whole, one task each, so any number of them runs in
+bounded memory.  Larger groups are never held in one task:
 
-1. Rows are reduced to ``(group, x, count, sum of y)``, which is all the fit
-   needs (every weighted sum is a sum over distinct ``x``).
-2. ``D`` for every group and grid point is found exactly by narrowing a
+1. ``D`` for every group and grid point is found exactly by narrowing a
    bracket on the distance with weighted histograms: each round is one pass
    in which every task bins the distances of its own rows and Spark adds the
    bins up.  A bracket is done when its bin holds one distinct distance.
-3. With ``D`` known, each task adds its rows' weighted moments to every grid
+2. With ``D`` known, each task adds its rows' weighted moments to every grid
    point, Spark sums them per group and point, and the 3 x 3 normal
    equations are solved with Column arithmetic.
 
-The driver only holds the bracket state, one entry per group and grid point,
-which is the size of the result itself.
+Their brackets, one per group and grid point, are kept on the driver for
+``GROUPS`` groups at a time.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ from scoreloom.operators.execution import bounded_broadcast, join_on_keys, mater
 
 #: Histogram bins per bracket and round.
 BINS = 1024
+#: Distinct x values up to which a group is fitted by one task.
+DIRECT_X = 200_000
+#: Larger groups whose brackets are narrowed together.
+GROUPS = 64
+MOMENTS = ["s0", "s1", "s2", "s3", "s4", "t0", "t1", "t2", "npos"]
 
 
 def _key(row, by: list[str]) -> tuple:
@@ -43,7 +49,9 @@ def _grid(lo: float, hi: float, points: int) -> np.ndarray:
     return lo + np.arange(points) * (hi - lo) / (points - 1)
 
 
-def smooth_curve(df: DataFrame, by: list[str], x: str, y: str, span: float = 0.75, points: int = 80) -> DataFrame:
+def smooth_curve(
+    df: DataFrame, by: list[str], x: str, y: str, span: float = 0.75, points: int = 80, direct_x: int = DIRECT_X
+) -> DataFrame:
     """Loess fitted values of ``y`` on ``x`` per group at ``points`` equally spaced ``x`` values.
 
     Uses rows with both values present.  The grid runs from the group's
@@ -58,11 +66,45 @@ def smooth_curve(df: DataFrame, by: list[str], x: str, y: str, span: float = 0.7
             F.count(F.lit(1)).cast("double").alias("_c"), F.sum(F.col(y).cast("double")).alias("_sy")
         )
     )
+    sizes = stats.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > direct_x).select(*by, F.lit(True).alias("_large")))
+    count = large.count()
+    if not count:
+        return _fit_whole_groups(stats, by, x, span, points)
+    out = _fit_whole_groups(join_on_keys(stats, large, by, "left_anti"), by, x, span, points)
+    batches = -(-count // GROUPS)
+    for batch in range(batches):
+        some = large.where(F.pmod(F.xxhash64(F.lit(0), *by), F.lit(batches)) == batch)
+        out = out.unionByName(_fit_large_groups(join_on_keys(stats, bounded_broadcast(some), by, "left_semi"), by, x, span, points))
+    return out
+
+
+def _fit_whole_groups(stats: DataFrame, by: list[str], x: str, span: float, points: int) -> DataFrame:
+    """The curves of groups that fit into a task."""
+    schema = T.StructType([stats.schema[c] for c in by] + [
+        T.StructField("point", T.IntegerType()), T.StructField("_grid", T.DoubleType()), T.StructField("_D", T.DoubleType()),
+        *[T.StructField(m, T.DoubleType()) for m in MOMENTS]])
+
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        xs, cs, sy = (rows[c].to_numpy() for c in ("_x", "_c", "_sy"))
+        grid = _grid(xs.min(), xs.max(), points)
+        nearest = int(np.floor(span * cs.sum()))
+        out = []
+        for at in grid:
+            distance = np.abs(xs - at)
+            order = np.argsort(distance)
+            radius = distance[order[np.searchsorted(np.cumsum(cs[order]), nearest)]] if nearest else np.nan
+            out.append([at, radius, *_moments(xs, cs, sy, np.array([at]), np.array([radius]))[:, 0]])
+        found = pd.DataFrame(out, columns=["_grid", "_D", *MOMENTS])
+        found["point"] = np.arange(1, points + 1, dtype=np.int32)
+        return _with_key(found, by, _plain_key(key))[schema.names]
+
+    return _intercepts(stats.groupBy(*by).applyInPandas(fit, schema).withColumnRenamed("_grid", x), by, x)
+
+
+def _fit_large_groups(stats: DataFrame, by: list[str], x: str, span: float, points: int) -> DataFrame:
+    """The curves of at most about ``GROUPS`` groups, whose rows stay spread over all tasks."""
     groups = stats.groupBy(*by).agg(F.sum("_c").alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")).collect()
-    if not groups:
-        schema = T.StructType([df.schema[c] for c in by] + [
-            T.StructField("point", T.IntegerType()), T.StructField(x, T.DoubleType()), T.StructField("fitted", T.DoubleType())])
-        return df.sparkSession.createDataFrame([], schema)
     state = {}
     for g in groups:
         grid = _grid(g["_lo"], g["_hi"], points)
@@ -144,8 +186,7 @@ def _fit_at_grid(stats: DataFrame, by: list[str], x: str, state: dict, points: i
     """Weighted moments at every grid point from task-local partial sums, then the intercept."""
     snapshot = {k: {"grid": v["grid"], "D": v["D"]} for k, v in state.items()}
     key_fields = [stats.schema[c] for c in by]
-    names = ["s0", "s1", "s2", "s3", "s4", "t0", "t1", "t2", "npos"]
-    schema = T.StructType(key_fields + [T.StructField("point", T.IntegerType())] + [T.StructField(n, T.DoubleType()) for n in names])
+    schema = T.StructType(key_fields + [T.StructField("point", T.IntegerType())] + [T.StructField(n, T.DoubleType()) for n in MOMENTS])
 
     def moments(batches):
         totals: dict[tuple, np.ndarray] = {}
@@ -154,27 +195,33 @@ def _fit_at_grid(stats: DataFrame, by: list[str], x: str, state: dict, points: i
                 key = _plain_key(key)
                 st = snapshot[key]
                 xs, cs, sy = g["_x"].to_numpy(), g["_c"].to_numpy(), g["_sy"].to_numpy()
-                z = xs[None, :] - st["grid"][:, None]
-                D = st["D"][:, None]
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    u = np.abs(z) / D
-                    w = np.where(u < 1, (1 - u ** 3) ** 3, 0.0)
-                w = np.nan_to_num(w)
-                wc, wy = w * cs[None, :], w * sy[None, :]
-                new = [(wc * z ** j).sum(axis=1) for j in range(5)] + [(wy * z ** j).sum(axis=1) for j in range(3)] + [(w > 0).sum(axis=1)]
-                totals[key] = totals.get(key, 0.0) + np.array(new, dtype=float)
+                totals[key] = totals.get(key, 0.0) + _moments(xs, cs, sy, st["grid"], st["D"])
         for key, total in totals.items():
-            res = pd.DataFrame(dict(zip(names, total)))
+            res = pd.DataFrame(dict(zip(MOMENTS, total)))
             res["point"] = np.arange(1, points + 1, dtype=np.int32)
             yield _with_key(res, by, key)[[f.name for f in schema.fields]]
 
-    sums = stats.mapInPandas(moments, schema).groupBy(*by, "point").agg(*[F.sum(n).alias(n) for n in names])
+    sums = stats.mapInPandas(moments, schema).groupBy(*by, "point").agg(*[F.sum(n).alias(n) for n in MOMENTS])
     grid_rows = [key + (k + 1, float(v["grid"][k]), float(v["D"][k]) if np.isfinite(v["D"][k]) else None)
                  for key, v in state.items() for k in range(points)]
     grid_schema = T.StructType(key_fields + [T.StructField("point", T.IntegerType()), T.StructField(x, T.DoubleType()),
                                              T.StructField("_D", T.DoubleType())])
     grid = stats.sparkSession.createDataFrame(grid_rows, grid_schema)
-    out = join_on_keys(bounded_broadcast(grid, 10_000_000), sums, by + ["point"], "left")
+    return _intercepts(join_on_keys(bounded_broadcast(grid, 10_000_000), sums, by + ["point"], "left"), by, x)
+
+
+def _moments(xs: np.ndarray, cs: np.ndarray, sy: np.ndarray, grid: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """Weighted moments of the rows around every grid point, in the order of ``MOMENTS``."""
+    z = xs[None, :] - grid[:, None]
+    with np.errstate(invalid="ignore", divide="ignore"):
+        u = np.abs(z) / radius[:, None]
+        w = np.nan_to_num(np.where(u < 1, (1 - u ** 3) ** 3, 0.0))
+    wc, wy = w * cs[None, :], w * sy[None, :]
+    return np.array([(wc * z ** j).sum(axis=1) for j in range(5)] + [(wy * z ** j).sum(axis=1) for j in range(3)] + [(w > 0).sum(axis=1)], dtype=float)
+
+
+def _intercepts(out: DataFrame, by: list[str], x: str) -> DataFrame:
+    """Solve the normal equations of every grid point for the fitted value."""
     s = [F.col(f"s{j}") for j in range(5)]
     t = [F.col(f"t{j}") for j in range(3)]
     det = _det3(s[0], s[1], s[2], s[1], s[2], s[3], s[2], s[3], s[4])

@@ -41,9 +41,10 @@ def _loess_brute(x, y, at, span=0.75):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_smooth_matches_brute_force(spark, folder):
+@pytest.mark.parametrize("direct_x", [200_000, 150])
+def test_smooth_matches_brute_force(spark, folder, direct_x):
     table = cohort.visit_table(cohort.load_cohort(spark, data(folder)), "fa_fx")
-    got = smooth_curve(table, ["time"], "age", "fa_fx").toPandas()
+    got = smooth_curve(table, ["time"], "age", "fa_fx", direct_x=direct_x).toPandas()
     pdf = table.toPandas()
     assert len(got) == 80 * pdf.time.nunique()
     for (time, _), row in got.set_index(["time", "point"]).iterrows():
@@ -77,3 +78,10 @@ def test_quantile_positions(spark):
     assert np.all(np.diff(q.residual.to_numpy()) >= 0)
     a = 0.375 if n <= 10 else 0.5
     np.testing.assert_allclose(q.theoretical.to_numpy(), [normal_quantile((i - a) / (n + 1 - 2 * a)) for i in range(1, n + 1)], rtol=1e-10)
+
+
+def test_smooth_runs_many_groups_without_state_on_the_driver(spark):
+    rows = spark.range(60_000).select((F.col("id") % 3000).alias("g"), (F.col("id") / 3000).cast("int").cast("double").alias("x"))
+    got = smooth_curve(rows.withColumn("y", F.col("x") * F.col("x") + F.col("g")), ["g"], "x", "y", points=3).orderBy("g", "point").collect()
+    assert len(got) == 9000
+    assert [r["fitted"] for r in got[3:6]] == pytest.approx([1, 9.5**2 + 1, 19**2 + 1])
