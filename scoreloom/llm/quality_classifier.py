@@ -180,7 +180,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id: str = "doc_id", tex
     mean, squares = np.array(sums).reshape(2, -1) / n
     spread = np.sqrt(np.maximum(squares - mean**2, 0)) + 0.01
     p, u = (positives - mean) / spread, (sample - mean) / spread
-    w = correct_by_all(minimise_risk(p, u, prior), p, u, rows, mean, spread, prior)
+    w = minimise_risk(p, u, prior)
+    if len(sample) < n:
+        w = correct_by_all(w, p, u, rows, mean, spread, prior)
     weights = w[:-1] / spread
     return QualityModel(weights.astype(np.float32), float(w[-1] - mean @ weights), prior)
 

@@ -183,6 +183,14 @@ def test_switching_penalty_against_every_path():
         assert np.isclose(value(scores[start : start + n], labels[start : start + n].tolist()), best, atol=1e-5)
 
 
+def test_quality_fit_corrects_its_sample_by_all_texts(spark):
+    documents, labels = (spark.read.parquet(f"{data('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
+    model = quality_classifier.fit_quality(documents, labels, max_rows=2500)
+    scores = quality_classifier.score_quality(documents, model).where(quality_classifier.held_out("doc_id")).join(labels, "doc_id").toPandas()
+    good, bad = (scores.score[scores.quality == k].to_numpy() for k in (1, 0))
+    assert (good[:, None] > bad).mean() > 0.97
+
+
 def test_quality_on_held_out_labels(spark, no_documents):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scores = quality_classifier.quality_scores_job(spark, source).where("held_out").join(spark.read.parquet(f"{source}/labels.parquet"), "doc_id").toPandas()
