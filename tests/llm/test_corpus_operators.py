@@ -184,7 +184,7 @@ def test_switching_penalty_against_every_path():
 
 
 def test_quality_fit_corrects_its_sample_by_all_texts(spark):
-    documents, labels = (spark.read.parquet(f"{data('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
+    documents, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     model = quality_classifier.fit_quality(documents, labels, max_rows=2500)
     scores = quality_classifier.score_quality(documents, model).where(quality_classifier.held_out("doc_id")).join(labels, "doc_id").toPandas()
     good, bad = (scores.score[scores.quality == k].to_numpy() for k in (1, 0))
