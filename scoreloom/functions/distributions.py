@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -122,6 +123,16 @@ def normal_two_sided(z: float | None) -> float | None:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
+def normal_two_sided_column(z: Column) -> Column:
+    """``normal_two_sided`` of a column, in Arrow batches; meant for tables of estimates."""
+
+    @F.pandas_udf("double")
+    def tail(values: pd.Series) -> pd.Series:
+        return values.map(normal_two_sided, na_action="ignore").astype(float)
+
+    return tail(z)
+
+
 # Coefficients of algorithm AS 241 (PPND16), Wichura 1988: numerator and
 # denominator polynomials for the central region and the two tail regions.
 _A = [3.387132872796366608, 133.14166789178437745, 1971.5909503065514427, 13731.693765509461125,

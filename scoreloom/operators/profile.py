@@ -87,12 +87,13 @@ def _union(frames: list[DataFrame]) -> DataFrame | None:
     return out
 
 
-def profile(sources: Sequence[Source], by: list[str], exact: bool = True, accuracy: int = 10_000, direct_rows: int = DIRECT_ROWS) -> DataFrame:
+def profile(sources: Sequence[Source], by: list[str], exact: bool = True, accuracy: int = 10_000, direct_rows: int = DIRECT_ROWS,
+            how: str = "inner") -> DataFrame:
     """Count, mean and median of every metric per group, one wide row per group.
 
     Columns: ``by``, each source's carried columns, then ``n_<suffix>``,
     ``avg_<suffix>`` and ``median_<suffix>`` per metric.  Groups missing from
-    any source are dropped (inner joins).  With ``exact=False`` unweighted
+    any source are dropped; ``how="left"`` keeps those of the first source.  With ``exact=False`` unweighted
     metrics use a mergeable sketch (rank error at most ``n / accuracy`` per
     group); weighted ones keep the bounded exact computation, which is within
     that error by definition and needs no expansion of the weights.
@@ -121,7 +122,7 @@ def profile(sources: Sequence[Source], by: list[str], exact: bool = True, accura
     parts = [p.drop(*[f"bracket_{m.suffix}" for m in metrics]) for p in parts]
     out = parts[0]
     for p in parts[1:]:
-        out = out.join(p, by, "inner")
+        out = out.join(p, by, how)
     return out.join(wide, by, "left")
 
 

@@ -69,6 +69,23 @@ def visit_table(cohort: DataFrame, measure: str = "fa_fx") -> DataFrame:
     return rows.select("reggieid", *COVARIATES, "time", measure, "age", "amyloid_diff")
 
 
+def dropout_check(cohort: DataFrame) -> DataFrame:
+    """Did subjects who never came back after a visit already differ at it?  One row per measure and visit 1-4.
+
+    ``std_diff`` is the difference of the means, left minus stayed, in standard deviations.  A
+    missed visit in between is no drop-out.
+    """
+    columns = {k: {m: f"v{k}_{m}" for m in ["mriage_at_appointment", *MEASURES] if k in MEASURE_VISITS.get(m, VISITS)} for k in VISITS}
+    attended = F.array(*[F.when(F.coalesce(*columns[k].values()).isNotNull(), F.lit(k)).otherwise(F.lit(0)) for k in VISITS])
+    values = [F.struct(F.lit(m).alias("measure"), F.lit(k).alias("visit"), F.col(c).cast("double").alias("x")) for k in VISITS[:-1] for m, c in columns[k].items()]
+    rows = cohort.dropDuplicates(["reggieid"]).select(F.array_max(attended).alias("_last"), F.inline(F.array(*values)))
+    left, stayed = (F.when(F.col("_last") == F.col("visit"), F.col("x")), F.when(F.col("_last") > F.col("visit"), F.col("x")))
+    sums = rows.groupBy("measure", "visit").agg(
+        F.count(stayed).alias("n_stayed"), F.count(left).alias("n_left"), F.avg(stayed).alias("mean_stayed"), F.avg(left).alias("mean_left"),
+        F.sqrt((F.var_samp(stayed) + F.var_samp(left)) / 2).alias("_spread"))
+    return sums.withColumn("std_diff", F.try_divide(F.col("mean_left") - F.col("mean_stayed"), "_spread")).drop("_spread")
+
+
 def visit_number(time: Column) -> Column:
     """The visit ``k`` of a ``v<k>_<measure>`` column name."""
     return F.regexp_extract(time, r"^v(\d+)_", 1).cast("int")
@@ -283,3 +300,8 @@ def residual_quantiles_job(spark: SparkSession, source: str) -> DataFrame:
     a = F.when(F.col("n") <= 10, F.lit(3.0 / 8.0)).otherwise(F.lit(0.5))
     p = (F.col("rank").cast("double") - a) / (n + 1 - 2 * a)
     return ranks.select("rank", F.col("value").alias("residual"), normal_quantile_column(p).alias("theoretical"))
+
+
+def dropout_check_job(spark: SparkSession, source: str) -> DataFrame:
+    """Differences between subjects who left the cohort and those who stayed."""
+    return dropout_check(load_cohort(spark, source))

@@ -27,6 +27,11 @@ REFERENCE_SQL = {
     "audience_shift_report": "audience_shift",
     "response_gains_report": "gains_by_score_band",
     "realized_profit_report": "promised_and_realized_profit",
+    "audience_extract_merge": "current_audience",
+    "campaign_answer_tracker": "answers_by_campaign_week",
+    "response_history_features": "history_before_campaign",
+    "scoring_summary_by_product": "segment_profile_by_product",
+    "cohort_dropout_check": "dropout_differences",
     "fact_rerun_check": "repeated_fact_runs",
     "profit_band_balance": "band_shares_by_run",
     "segment_summary": "segment_profile",

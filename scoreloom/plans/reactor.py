@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoreloom.functions.distributions import normal_two_sided_column
 from scoreloom.operators import describe, linear, mixed
+from scoreloom.operators.execution import materialize
 from scoreloom.operators.reshape import pivot_times
 from scoreloom.sources.tables import load_table, read_with_schema
 
@@ -307,6 +309,38 @@ def fit_by_time_job(spark: SparkSession, source: str) -> DataFrame:
     return fit_by_time(load_readings(spark, source))
 
 
+def combined_effects(fits: DataFrame) -> DataFrame:
+    """One estimate per effect over all sites (random effects, moment estimator), and how far the sites disagree.
+
+    ``fits`` holds each site's ``estimate`` and ``std_error`` per time, response and term; rows
+    without a positive error take no part.  ``tau2`` is the variance between sites, ``i2`` its share
+    of all variation, and ``n_opposite`` counts sites whose effect has the other sign.
+    """
+    effect = ["time", "response", "term"]
+    sites = fits.where("estimate is not null and std_error > 0").select(*effect, F.col("estimate").alias("y"), (1 / F.col("std_error") ** 2).alias("w"))
+    sites = materialize(sites)
+    fixed = sites.groupBy(*effect).agg(
+        F.count(F.lit(1)).alias("n_sites"), F.sum("w").alias("_w"), F.sum(F.col("w") ** 2).alias("_w2"), (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("_mean"))
+    spread = sites.join(F.broadcast(fixed), effect).groupBy(*effect, "n_sites", "_w", "_w2").agg(F.sum(F.col("w") * (F.col("y") - F.col("_mean")) ** 2).alias("_q"))
+    alone, q = F.col("n_sites") == 1, F.col("q")
+    excess = F.greatest(F.lit(0.0), q - (F.col("n_sites") - 1))
+    spread = spread.withColumn("q", F.when(alone, 0.0).otherwise(F.col("_q"))).select(
+        *effect, "n_sites", "q", F.when(alone, 0.0).otherwise(F.try_divide(excess, F.col("_w") - F.col("_w2") / F.col("_w"))).alias("tau2"),
+        F.coalesce(F.try_divide(excess, q), F.lit(0.0)).alias("i2"))
+    u = 1 / (1 / F.col("w") + F.col("tau2"))
+    pooled = sites.join(F.broadcast(spread), effect).groupBy(*effect, "n_sites", "q", "tau2", "i2").agg(
+        (F.sum(u * F.col("y")) / F.sum(u)).alias("estimate"), (1 / F.sqrt(F.sum(u))).alias("std_error"),
+        F.count_if(F.col("y") > 0).alias("_up"), F.count_if(F.col("y") < 0).alias("_down"))
+    opposite = F.when(F.col("estimate") > 0, F.col("_down")).when(F.col("estimate") < 0, F.col("_up")).otherwise(F.lit(0))
+    return pooled.select(
+        *effect, "n_sites", "estimate", "std_error", normal_two_sided_column(F.col("estimate") / F.col("std_error")).alias("p_z"), "q", "tau2", "i2", opposite.alias("n_opposite"))
+
+
+def combined_effects_job(spark: SparkSession, source: str) -> DataFrame:
+    """Treatment effects of all sites combined, per reading day and response."""
+    return combined_effects(fit_by_time(load_readings(spark, source)))
+
+
 #: Raw columns every reactor design column is built from.
 DESIGN_VARIABLES = ["sand", "water", "year", "time"]
 

@@ -98,6 +98,20 @@ def segment_summaries(
     aggregation is keyed by ``(campaign_group, gains_segment_code)``.
     """
     keys = ["campaign_group", "gains_segment_code"]
+    facts, matched = _profiled_rows(fact, segments, extract, campaigns, keys)
+    out = profile(
+        [
+            Source(facts, FACT_METRICS, carry={"gains_segment_description": F.min("gains_segment_description")}),
+            Source(matched, EXTRACT_METRICS, weight="w"),
+        ],
+        keys,
+        exact=exact,
+    )
+    return out.withColumn("campaign_group", F.col("campaign_group").cast("int")).select(*SUMMARY_COLUMNS)
+
+
+def _profiled_rows(fact: DataFrame, segments: DataFrame, extract: DataFrame, campaigns: list[int], keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The campaigns' fact rows with their segment, and the extract rows of the same people with the fact rows ``w`` that each meets per ``keys``."""
     segs = segments.where(F.col("campaign_group").isin(list(campaigns))).select(
         "score_segment_skey", "campaign_group", "gains_segment_code", "gains_segment_description"
     )
@@ -108,23 +122,33 @@ def segment_summaries(
         dims = F.broadcast(segs)
     else:
         dims = bounded_broadcast(segs, SEGMENT_ROWS)
-    needed = ["score_segment_skey", "individual_original_skey", "organization_skey", *(m.column for m in FACT_METRICS)]
-    facts = fact.select(needed).join(dims, "score_segment_skey", "inner")
-    facts = materialize(facts)
+    own = [k for k in keys if k not in segs.columns]
+    needed = ["score_segment_skey", "individual_original_skey", "organization_skey", *own, *(m.column for m in FACT_METRICS)]
+    facts = materialize(fact.select(needed).join(dims, "score_segment_skey", "inner"))
     pairs = facts.groupBy("individual_original_skey", "organization_skey", *keys).agg(F.count(F.lit(1)).alias("w"))
     people = extract.where(F.col("campaign_group").isin(list(campaigns))).select(
         "individual_original_skey", "organization_skey", "campaign_group", "eligage", "numtotall24mo"
     )
-    matched = people.join(pairs, ["individual_original_skey", "organization_skey", "campaign_group"], "inner")
-    out = profile(
-        [
-            Source(facts, FACT_METRICS, carry={"gains_segment_description": F.min("gains_segment_description")}),
-            Source(materialize(matched), EXTRACT_METRICS, weight="w"),
-        ],
-        keys,
-        exact=exact,
-    )
-    return out.withColumn("campaign_group", F.col("campaign_group").cast("int")).select(*SUMMARY_COLUMNS)
+    return facts, materialize(people.join(pairs, ["individual_original_skey", "organization_skey", "campaign_group"], "inner"))
+
+
+def product_summary(fact: DataFrame, segments: DataFrame, extract: DataFrame, products: DataFrame, campaign: int) -> DataFrame:
+    """``segment_summary`` split by product key, to see which product moved a segment.
+
+    Counts of a segment's products add up to those of the segment.  Age and counter go to the
+    product of the fact row; a product without extract matches stays, with counts of 0.
+    Segments and descriptions are those of ``segment_summary``; ``product_code`` is NULL for unknown keys.
+    """
+    keys = ["campaign_group", "gains_segment_code", "ac_product_skey"]
+    facts, matched = _profiled_rows(fact, segments, extract, [campaign], keys)
+    described = {"gains_segment_description": F.min("gains_segment_description")}
+    out = profile([Source(facts, FACT_METRICS, carry=described), Source(matched, EXTRACT_METRICS, weight="w")], keys, how="left")
+    segment = Window.partitionBy("gains_segment_code")
+    out = out.withColumns({"_matched": F.count("n_age").over(segment), "gains_segment_description": F.min("gains_segment_description").over(segment)})
+    codes = products.select("ac_product_skey", "product_code").dropDuplicates(["ac_product_skey"])
+    out = out.where("_matched > 0").join(bounded_broadcast(codes), "ac_product_skey", "left").fillna(0, ["n_age", "n_counter"])
+    return out.withColumn("campaign_group", F.col("campaign_group").cast("int")).select(
+        "gains_segment_code", "ac_product_skey", "product_code", *SUMMARY_COLUMNS[1:])
 
 
 def drift_report(
@@ -249,6 +273,12 @@ def segment_summary_approx_job(spark: SparkSession, source: str, campaign: int =
     return segment_summary(t.fact, t.segments, t.extract, campaign, exact=False)
 
 
+def product_summary_job(spark: SparkSession, source: str, campaign: int = 201711) -> DataFrame:
+    """Segment summary of one campaign, split by product."""
+    t = ValidationTables.load(spark, source)
+    return product_summary(t.fact, t.segments, t.extract, load_table(spark, source, "product_keys"), campaign)
+
+
 def _two_summaries(spark: SparkSession, source: str, new: int, old: int) -> tuple[DataFrame, DataFrame]:
     t = ValidationTables.load(spark, source)
     return split_campaigns(segment_summaries(t.fact, t.segments, t.extract, [new, old]), new, old)

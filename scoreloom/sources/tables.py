@@ -24,6 +24,14 @@ def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.table(f"{source}.{name}")
 
 
+def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Table ``name`` of ``source``, as in ``load_table``, read as a stream of the files that it has and gets."""
+    if os.sep in source or source.startswith(".") or os.path.isdir(source):
+        # a stream takes a single file only by a pattern
+        return spark.readStream.schema(load_table(spark, source, name).schema).parquet(os.path.join(source, f"{{{name}}}.parquet"))
+    return spark.readStream.table(f"{source}.{name}")
+
+
 def normalize_name(name: str) -> str:
     """Lower snake case: trim, lower-case, and turn runs of other characters into '_'."""
     out = re.sub(r"[^0-9a-zA-Z]+", "_", name.strip()).strip("_").lower()

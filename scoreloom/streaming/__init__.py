@@ -1,6 +1,5 @@
-"""Streaming entry points.
+"""Jobs that follow data while it arrives.
 
-Scoring, summaries and reports are batch jobs run once per campaign: profit
-bands are quantiles over a whole run and a summary profiles a whole campaign,
-so neither can be emitted incrementally.  No streaming job is provided.
+``answers`` tracks a campaign's answers.  Scoring, summaries and reports stay batch jobs,
+because profit bands and profiles need a whole run.
 """
