@@ -14,6 +14,11 @@ exchange the hashes of their anchors, then the fragments around anchors that
 several documents share, and at last the spans to remove.  Fragments lie in
 columns counted from their anchor, so equal windows start in the same column.
 Each pack sends equal fragments once, whatever the number of its copies.
+
+Fragments of one anchor meet in one bucket.  Anchors that very many packs hold would
+crowd it, so their windows are dealt by a longer string instead: windows that start in
+one of STEP neighbouring columns all cover the same LENGTH - STEP + 1 columns, and equal
+windows agree in these.
 """
 
 from __future__ import annotations
@@ -33,6 +38,10 @@ ANCHOR = 16
 #: Windows of one anchor start in this many columns; their bytes lie in WIDTH columns.
 STARTS = LENGTH - ANCHOR + 1
 WIDTH = STARTS - 1 + LENGTH
+#: Start columns of a piece of a common anchor's fragment; STARTS is a multiple of it.
+STEP = 7
+#: An anchor is common if more packs than this hold it.
+CROWD = 64
 #: Text bytes of a pack, and of the part of it whose anchors are found at once.
 PACK_BYTES = 6 << 20
 PART_BYTES = 1 << 20
@@ -44,6 +53,14 @@ def _hash(words: np.ndarray, more: np.ndarray) -> np.ndarray:
     return (code ^ (code >> np.uint64(32))) * MIX[2]
 
 
+def _digests(strings: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """A hash of every row of bytes and its ``code``."""
+    words = np.pad(strings, ((0, 0), (0, -strings.shape[1] % 8))).view(np.uint64)
+    for k in range(words.shape[1]):
+        code = _hash(words[:, k], code)
+    return code
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with the same anchor: first and last window, the anchor's place and its hash."""
     usable = np.ones(len(data), bool)
@@ -121,7 +138,7 @@ def _table(schema: StructType | str, *columns) -> pa.Table:
 
 
 ANCHORS = {"bucket": pa.int32(), "pack": pa.int64(), "hashes": pa.binary(), "several": pa.binary()}
-SHARED = {"bucket": pa.int32(), "pack": pa.int64(), "shared": pa.binary()}
+SHARED = {"bucket": pa.int32(), "pack": pa.int64(), "shared": pa.binary(), "common": pa.binary()}
 FRAGMENTS = {"bucket": pa.int32(), "pack": pa.int64(), "bytes": pa.binary(), "at": pa.binary(), "removed": pa.binary()}
 SPANS = {"pack": pa.int64(), "spans": pa.binary()}
 AT = np.dtype([("owner", "<i8"), ("text", "<i4"), ("origin", "<i4"), ("first", "u1"), ("last", "u1")])
@@ -141,7 +158,8 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]
     return list(zip(present.tolist(), np.split(order, first[1:])))
 
 
-def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", pack_bytes: int = PACK_BYTES, characters: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", pack_bytes: int = PACK_BYTES, characters: bool = False,
+                   crowd: int = CROWD) -> DataFrame:
     """Add ``kept`` (the remaining bytes) and ``n_spans`` (removed runs) to every row; columns of these names are replaced.
 
     ``id`` is a whole number.  Null texts count as empty.  Rows with the same id
@@ -149,17 +167,20 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
     makes others lose any.  With ``characters``, a character goes as a whole if any
     of its bytes does, so that ``kept`` stays readable text.
     """
-    documents = documents.drop("kept", "n_spans", "_pack")
+    documents = documents.drop("kept", "n_spans")
+    own = "_pack"
+    while own in documents.columns:
+        own += "_"
     spark = documents.sparkSession
     total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     packs = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // pack_bytes))
-    packed = documents.withColumn("_pack", F.pmod(F.xxhash64(id), F.lit(packs))).repartition(packs, "_pack")
+    packed = documents.withColumn(own, F.pmod(F.xxhash64(id), F.lit(packs))).repartition(packs, own)
 
     def send_anchors(table: pa.Table) -> pa.Table:
         _, _, data, offsets = _pack(table, id, text)
         _, _, place, hashes = anchors(data, offsets)
         hashes, several = distinct_hashes(hashes, np.searchsorted(offsets, place, "right"))
-        rows = [(b, table["_pack"][0].as_py(), (hashes[k] // np.uint64(packs)).astype("<u4").tobytes(), np.packbits(several[k]).tobytes()) for b, k in _by_bucket(hashes, packs)]
+        rows = [(b, table[own][0].as_py(), (hashes[k] // np.uint64(packs)).astype("<u4").tobytes(), np.packbits(several[k]).tobytes()) for b, k in _by_bucket(hashes, packs)]
         return _table(ANCHORS, *(zip(*rows) if rows else [[]] * 4))
 
     def find_shared(table: pa.Table) -> pa.Table:
@@ -167,8 +188,9 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
         several = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=len(h)) for x, h in zip(table["several"].to_pylist(), hashes)])
         _, number, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
         shared = (count + np.bincount(number, several, len(count)) > 1)[number]
-        parts = np.split(shared, np.cumsum([len(h) for h in hashes])[:-1])
-        return _table(SHARED, table["bucket"], table["pack"], [np.packbits(p).tobytes() for p in parts]) if table.num_rows else _table(SHARED, [], [], [])
+        ends = np.cumsum([len(h) for h in hashes])[:-1]
+        flags = ([np.packbits(p).tobytes() for p in np.split(which, ends)] for which in (shared, (count > crowd)[number]))
+        return _table(SHARED, table["bucket"], table["pack"], *flags) if table.num_rows else _table(SHARED, *[[]] * 4)
 
     def send_fragments(table: pa.Table, flags: pa.Table) -> pa.Table:
         if not table.num_rows or not flags.num_rows:
@@ -177,12 +199,15 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
         first, last, place, hashes = anchors(data, offsets)
         owner = np.searchsorted(offsets, place, "right") - 1
         known, _ = distinct_hashes(hashes, owner)
-        shared = np.zeros(len(known), bool)
-        bits = dict(zip(flags["bucket"].to_pylist(), flags["shared"].to_pylist()))
+        shared, common = np.zeros((2, len(known)), bool)
+        bits = dict(zip(flags["bucket"].to_pylist(), zip(flags["shared"].to_pylist(), flags["common"].to_pylist())))
         for b, k in _by_bucket(known, packs):
-            shared[k] = np.unpackbits(np.frombuffer(bits[b], np.uint8), count=len(k))
-        use = shared[np.searchsorted(known, hashes)]
-        first, last, place, hashes, owner = (x[use] for x in (first, last, place, hashes, owner))
+            shared[k], common[k] = (np.unpackbits(np.frombuffer(x, np.uint8), count=len(k)) for x in bits[b])
+        number = np.searchsorted(known, hashes)
+        use = shared[number]
+        first, last, place, hashes, owner, split = (x[use] for x in (first, last, place, hashes, owner, common[number]))
+        whole, first, last, hashes = pieces(data, first, last, place, hashes, split)
+        place, owner = place[whole], owner[whole]
         at = np.zeros(len(place), AT)
         at["owner"], at["text"], at["origin"] = ids[owner], owner, place - offsets[owner] - STARTS + 1
         at["first"], at["last"] = first - place + STARTS - 1, last - place + STARTS - 1
@@ -191,7 +216,7 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
         copies = np.flatnonzero(alone != np.arange(len(at)))
         known_spans = spans_of(at["text"][copies], at["origin"][copies] + at["first"][copies], at["origin"][copies] + at["last"][copies] + LENGTH)
         keep = np.flatnonzero(alone == np.arange(len(at)))
-        rows = [(b, table["_pack"][0].as_py(), strings[keep[k]].tobytes(), at[keep[k]].tobytes(), None) for b, k in _by_bucket(hashes[keep], packs)]
+        rows = [(b, table[own][0].as_py(), strings[keep[k]].tobytes(), at[keep[k]].tobytes(), None) for b, k in _by_bucket(hashes[keep], packs)]
         if rows:
             rows[0] = (*rows[0][:4], known_spans.tobytes())
         return _table(FRAGMENTS, *(zip(*rows) if rows else [[]] * 5))
@@ -229,12 +254,12 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
             stays = ~broken[character]
         kept = np.append(count(0), np.cumsum(stays, dtype=count))[offsets]
         values = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(kept.astype(np.int64)), pa.py_buffer(data[stays])]).cast(pa.binary())
-        return table.drop_columns("_pack").append_column("kept", values).append_column("n_spans", pa.array(np.bincount(owner, minlength=len(offsets) - 1).astype(np.int64)))
+        return table.drop_columns(own).append_column("kept", values).append_column("n_spans", pa.array(np.bincount(owner, minlength=len(offsets) - 1).astype(np.int64)))
 
-    shared = packed.groupBy("_pack").applyInArrow(send_anchors, _ddl(ANCHORS)).groupBy("bucket").applyInArrow(find_shared, _ddl(SHARED))
-    sent = packed.groupBy("_pack").cogroup(shared.groupBy("pack")).applyInArrow(send_fragments, _ddl(FRAGMENTS))
+    shared = packed.groupBy(own).applyInArrow(send_anchors, _ddl(ANCHORS)).groupBy("bucket").applyInArrow(find_shared, _ddl(SHARED))
+    sent = packed.groupBy(own).cogroup(shared.groupBy("pack")).applyInArrow(send_fragments, _ddl(FRAGMENTS))
     spans = sent.groupBy("bucket").applyInArrow(find_spans, _ddl(SPANS))
-    return packed.groupBy("_pack").cogroup(spans.groupBy("pack")).applyInArrow(cut, schema)
+    return packed.groupBy(own).cogroup(spans.groupBy("pack")).applyInArrow(cut, schema)
 
 
 def distinct_hashes(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -246,6 +271,21 @@ def distinct_hashes(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
     return found, owner[first] != owner[last] if len(found) else np.empty(0, bool)
 
 
+def pieces(data: np.ndarray, first: np.ndarray, last: np.ndarray, place: np.ndarray, hashes: np.ndarray, split: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows, those to ``split`` in pieces of STEP columns: number of the run, first and last window, and the hash to deal it by."""
+    origin = place - STARTS + 1
+    low, high = (first - origin) // STEP, (last - origin) // STEP
+    count = np.where(split, high - low + 1, 1)
+    run = np.repeat(np.arange(len(first)), count)
+    piece = low[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    cut, start = split[run], origin[run] + piece * STEP
+    first, last, hashes = np.where(cut, np.maximum(first[run], start), first[run]), np.where(cut, np.minimum(last[run], start + STEP - 1), last[run]), hashes[run]
+    if cut.any():
+        strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH - STEP + 1)[start[cut] + STEP - 1]
+        hashes[cut] = _digests(strings, piece[cut].astype(np.uint64))
+    return run, first, last, hashes
+
+
 def fragments(data: np.ndarray, place: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The bytes of each fragment's windows, in their columns; zero elsewhere."""
     padded = np.concatenate([np.zeros(STARTS, np.uint8), data, np.zeros(WIDTH, np.uint8)])
@@ -257,10 +297,7 @@ def fragments(data: np.ndarray, place: np.ndarray, at: np.ndarray) -> np.ndarray
 
 def first_copies(strings: np.ndarray, at: np.ndarray) -> np.ndarray:
     """For each fragment, the equal one with the smallest owner, or itself if that one has the same owner."""
-    words = np.pad(strings, ((0, 0), (0, -WIDTH % 8))).view(np.uint64)
-    code = at["first"].astype(np.uint64) * MIX[0] + at["last"].astype(np.uint64)
-    for k in range(words.shape[1]):
-        code = _hash(words[:, k], code)
+    code = _digests(strings, at["first"].astype(np.uint64) * MIX[0] + at["last"].astype(np.uint64))
     order = np.lexsort((at["owner"], code))
     code = code[order]
     first = order[np.maximum.accumulate(np.where(np.append(True, code[1:] != code[:-1])[: len(code)], np.arange(len(code)), 0))]

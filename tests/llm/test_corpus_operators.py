@@ -70,11 +70,24 @@ def remaining(texts):
 def test_repeated_spans(documents, no_documents, texts):
     got = repeated_spans.remove_repeats(documents, pack_bytes=4000).collect()
     assert sorted((-1 if r["doc_id"] is None else r["doc_id"], bytes(r["kept"]), r["n_spans"]) for r in got) == remaining(texts)
+    crowded = repeated_spans.remove_repeats(documents.withColumnRenamed("score", "_pack"), pack_bytes=4000, crowd=1)
+    assert crowded.columns == ["doc_id", "text", "_pack", "kept", "n_spans"]
+    assert sorted((-1 if r["doc_id"] is None else r["doc_id"], bytes(r["kept"]), r["n_spans"]) for r in crowded.collect()) == remaining(texts)
     readable = repeated_spans.remove_repeats(documents, characters=True).collect()
     assert all(bytes(r["kept"]).decode() is not None for r in readable)
     assert repeated_spans.remove_repeats(no_documents).count() == 0
 
 
+def test_pieces_deal_equal_windows_alike():
+    data = np.frombuffer(made_up(3, 400).encode(), np.uint8)
+    data = np.concatenate([data, data[200:900], data[:500]])
+    first, last, place, hashes = repeated_spans.anchors(data, np.array([0, len(data)]))
+    run, low, high, dealt = repeated_spans.pieces(data, first, last, place, hashes, np.arange(len(first)) >= 0)
+    windows = [(bytes(data[w : w + 50]), d, w) for a, b, d in zip(low, high, dealt) for w in range(a, b + 1)]
+    assert sorted(w for *_, w in windows) == list(range(len(data) - 49))
+    assert len({(t, d) for t, d, _ in windows}) == len({t for t, *_ in windows})
+
+
 def test_simhash_groups(documents, no_documents, texts):
     def bits(t):
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w]
