Search each vantage-point tree once in nearest_neighbours

Symptom: The nearest neighbours query spent most of its CPU time in Python: 767 task seconds per input GB over 51,282 vectors, 526 of them Python CPU.
Evidence: In a profile of one block, over half of the time went into a second walk through the tree, which scored every pair again for 64 queries at a time to gather ties.
Fix: The first walk now keeps the pairs that reach a query's best scores, ties included, and scores them exactly at the end. Held pairs are reduced to the best of each query whenever they grow too many. With relax above one, rows found in the walk are no longer lost in a second one.
Effect: at 0.6 GB of input CPU 229 -> 172 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 5200 -> 2739 s, shuffle 13.64 -> 13.64 GB, spill 10.48 -> 10.48 GB, read 0.51 -> 0.51 GB, longest task 49 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 0.6 GB of input CPU 178 -> 167 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -21,8 +21,10 @@ from .vectors import best_pairs, matrices, pair_scores, search_in_blocks, usable
 
 #: Rows of a tree's leaf.
 LEAF = 512
-#: Queries whose neighbours, with all their ties, are gathered at once.
-GATHERED = 64
+#: Queries that go through a tree together.
+ASKED = 512
+#: Pairs that may wait until they are reduced to the best of each query.
+WAITING = 100_000
 
 
 class VantageTree:
@@ -67,42 +69,41 @@ class VantageTree:
                     if len(going):
                         descend(child, who[going])
 
-        if len(self.rows) and len(queries):
-            descend(self.root, np.arange(len(queries)))
+        for start in range(0, len(queries) if len(self.rows) else 0, ASKED):
+            descend(self.root, np.arange(start, min(start + ASKED, len(queries))))
 
 
 def tree_search(rows: np.ndarray, queries: np.ndarray, row_id: np.ndarray, query_id: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, ...]:
     """Query number, row number and score of each query's ``k`` best rows other than itself, all found through a tree."""
     tree = VantageTree(rows)
     best = np.full((len(queries), k), -np.inf)
+    # products of a matrix differ in their last digits, so near ties are kept and scored again
+    blur = 1e-12 * np.sqrt((queries**2).sum(1)) * (tree.length + 1e-300)
+    floor = lambda who: best[who, 0] - blur[who]
+    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+
+    def settle() -> tuple[np.ndarray, ...]:
+        """Reduce ``pairs`` to the ``k`` best of each query."""
+        i, j, rough = (np.concatenate(side) for side in zip(*pairs))
+        near = rough >= floor(i)
+        i, j, rough = i[near], j[near], rough[near]
+        score = pair_scores(queries, rows, i, j)
+        kept = best_pairs(i, score, row_id[j], k)
+        pairs[:] = [(i[kept], j[kept], rough[kept])]
+        return i[kept], j[kept], score[kept]
 
-    def scores(who: np.ndarray, members: np.ndarray) -> np.ndarray:
+    def improve(who: np.ndarray, members: np.ndarray) -> None:
         found = queries[who] @ rows[members].T
         found[query_id[who][:, None] == row_id[members]] = -np.inf
-        return found
-
-    def improve(who: np.ndarray, members: np.ndarray) -> None:
-        both = np.concatenate([best[who], scores(who, members)], 1)
+        both = np.concatenate([best[who], found], 1)
         best[who] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
+        i, j = np.nonzero((found >= floor(who)[:, None]) & (found > -np.inf))
+        pairs.append((who[i], members[j], found[i, j]))
+        if sum(len(new[0]) for new in pairs[1:]) > max(WAITING, len(pairs[0][0])):
+            settle()
 
-    tree.visit(queries, lambda who: best[who, 0], improve, relax)
-    # products of a matrix differ in their last digits, so ties are gathered and scored again
-    floor = best[:, 0] - 1e-12 * np.sqrt((queries**2).sum(1)) * (tree.length + 1e-300)
-    out = []
-    for start in range(0, len(queries), GATHERED):
-        part, pairs = slice(start, start + GATHERED), [(np.empty(0, int), np.empty(0, int))]
-
-        def gather(who: np.ndarray, members: np.ndarray) -> None:
-            found = scores(who + start, members)
-            i, j = np.nonzero((found >= floor[who + start][:, None]) & (found > -np.inf))
-            pairs.append((who[i] + start, members[j]))
-
-        tree.visit(queries[part], lambda who: floor[who + start], gather, relax)
-        i, j = (np.concatenate(side) for side in zip(*pairs))
-        score = pair_scores(queries, rows, i, j)
-        kept = best_pairs(i, score, row_id[j], k)
-        out.append((i[kept], j[kept], score[kept]))
-    return tuple(np.concatenate(side) for side in zip(*out))
+    tree.visit(queries, floor, improve, relax)
+    return settle()
 
 
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, relax: float = 1.0, id: str = "vec_id", vector: str = "embedding") -> DataFrame:

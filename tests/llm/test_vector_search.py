@@ -81,6 +81,31 @@ def test_tree_skips_rows_and_relaxing_skips_more():
     assert seen[1] <= seen[0] < 100 * 8000
 
 
+@pytest.mark.parametrize("waiting", [30, 100_000])
+def test_tree_search_scores_each_pair_once(monkeypatch, waiting):
+    """Also with many ties, and when found pairs are reduced again and again."""
+    ids, _, x = matrix(made_up_rows())
+    seen, visit = np.zeros((50, len(x)), int), nn.VantageTree.visit
+
+    def counted(tree, queries, worst, scan, relax):
+        def scan_and_count(who, members):
+            seen[np.ix_(who, members)] += 1
+            scan(who, members)
+
+        visit(tree, queries, worst, scan_and_count, relax)
+
+    monkeypatch.setattr(nn.VantageTree, "visit", counted)
+    monkeypatch.setattr(nn, "LEAF", 16)
+    monkeypatch.setattr(nn, "WAITING", waiting)
+    asked = np.arange(270, 320)  # near copies and exact ones
+    i, j, score = nn.tree_search(x, x[asked], ids, ids[asked], 6, 1.0)
+    assert seen.max() == 1
+    exact = vectors.pair_scores(x[asked], x, *np.indices(seen.shape).reshape(2, -1)).reshape(seen.shape)
+    exact[np.arange(50), asked] = -np.inf
+    best = [np.lexsort((ids, -row))[:6] for row in exact]
+    assert sorted(zip(i, j, score)) == sorted((q, r, exact[q, r]) for q, found in enumerate(best) for r in found)
+
+
 def test_few_or_no_rows(spark, rows):
     none = rows.where("false")
     assert nn.nearest_neighbours(none, none).count() == 0
