Exchange plain extract rows in audience_extract_merge

Symptom: Merging 1,218,000 extract rows (0.03 GB) wrote and read 192 MB of shuffle data, over six times the input.
Evidence: Rows were grouped before the exchange, but only 0.4 % of them fell together there. Each sent its row digest and the state of the aggregates, about 85 MB more than the rows themselves.
Fix: Rows are exchanged by contact as they are; digests and aggregates come after that, also when a load is merged into a stored table. Nothing is broadcast.
Effect: at 1 GB of input CPU 510 -> 460 s, shuffle 1.94 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1922 -> 1664 s, shuffle 11.59 -> 6.47 GB, spill 7.22 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 52 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 437 -> 470 s, shuffle 1.91 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,9 +27,11 @@ def merge_loads(load: DataFrame, merged: DataFrame | None = None) -> DataFrame:
     an earlier result to build on.
     """
     columns = load.columns
-    rows = load.withColumns({"first_loaded_at": F.col("loaded_at"), "versions": F.array(row_digest(load, columns))})
-    if merged is not None:
-        rows = rows.unionByName(merged.select(rows.columns))
+    rows = load if merged is None else load.unionByName(merged.select(*columns, "first_loaded_at", "versions"), allowMissingColumns=True)
+    # few rows share a contact, so they travel as they are: digests and the state of the aggregates would double their size
+    rows = rows.repartition(*CONTACT)
+    new = {"first_loaded_at": F.col("loaded_at"), "versions": F.array(row_digest(rows, columns))}
+    rows = rows.withColumns({c: x if merged is None else F.coalesce(c, x) for c, x in new.items()})
     others = [c for c in columns if c not in CONTACT and c != "loaded_at"]
     age = F.expr("timestamp_ntz'9999-12-31 00:00:00' - loaded_at").alias("age")
     current = F.min(F.struct(age, *[x for c in others for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))], "loaded_at")).alias("_row")

@@ -34,6 +34,28 @@ def test_loads_in_any_order_and_twice(spark, order):
     assert rows(merged) == EXPECTED
 
 
+def test_rows_are_exchanged_once_and_as_they_are(spark):
+    load = spark.createDataFrame(LOADS[0], SCHEMA)
+    stored = spark.createDataFrame(loads.merge_loads(load).collect(), loads.merge_loads(load).schema)
+    for merged in (None, stored):
+        plan = loads.audience(loads.merge_loads(load, merged))._jdf.queryExecution().executedPlan().toString()
+        above, below = plan.split("Exchange hashpartitioning")
+        assert "Aggregate" in above and "md5" in above
+        assert "Aggregate" not in below and "md5" not in below
+
+
+def test_broken_keys_and_copies(spark):
+    """Contacts with null keys or without a load time are merged like all others."""
+    row = (None, 1, None, 7, "LIST", None, FEB)
+    late, timeless = (*row[:4], "DIRECT", 1.0, MAR), (5, 1, 201701, 7, None, None, None)
+    load = spark.createDataFrame([row, late, row, timeless, timeless], SCHEMA)
+    expected = {(*late, 2, FEB), (*timeless, 1, None)}
+    once = loads.merge_loads(load)
+    assert set(map(tuple, loads.audience(once).collect())) == expected
+    assert set(map(tuple, loads.audience(loads.merge_loads(load, once)).collect())) == expected
+    assert loads.merge_loads(load.where("false")).count() == 0
+
+
 def test_stored_audience(spark, monkeypatch):
     spark.sql("CREATE DATABASE IF NOT EXISTS audiences")
     load = lambda k: spark.createDataFrame(LOADS[k], SCHEMA)
